@@ -21,23 +21,32 @@ def late_days(log: DataFrame, shift_seconds: int) -> DataFrame:
 
 
 def late_totals(log: DataFrame, shift_seconds: int) -> DataFrame:
-    """late_count, total_late_seconds and average_late_hours per user.
+    """late_count, total_late_seconds, attendance_days and average_late_hours per user.
 
     average_late_hours = total late seconds / 3600 / late days, rounded half up
-    to two decimals exactly; NULL for a user never late.
+    to two decimals exactly; NULL for a user never late.  attendance_days is
+    the number of user-days, so leave follows without a second aggregate.
     """
-    days = late_days(log, shift_seconds).select("username", "is_late", "late_seconds")
-    everyone = log.select("username", F.lit(False).alias("is_late"), F.lit(0).cast("long").alias("late_seconds"))
+    days = late_days(log, shift_seconds).select(
+        "username", "is_late", "late_seconds", F.lit(1).alias("day")
+    )
+    everyone = log.select(
+        "username", F.lit(False).alias("is_late"), F.lit(0).cast("long").alias("late_seconds"),
+        F.lit(0).alias("day"),
+    )
     totals = days.unionByName(everyone).groupBy("username").agg(
         F.count_if("is_late").cast("long").alias("late_count"),
         F.sum("late_seconds").cast("long").alias("total_late_seconds"),
+        F.sum("day").cast("long").alias("attendance_days"),
     )
-    return totals.withColumn(
-        "average_late_hours",
-        F.when(
-            F.col("late_count") > 0,
-            half_up(F.col("total_late_seconds") * F.lit(100), F.col("late_count") * F.lit(3600)) / F.lit(100),
-        ),
+    return totals.withColumn("average_late_hours", average_late(F.col("total_late_seconds"), F.col("late_count")))
+
+
+def average_late(total_late_seconds, late_count):
+    """Hours late per late day, half up to two decimals; NULL when never late."""
+    return F.when(
+        late_count > 0,
+        half_up(total_late_seconds * F.lit(100), late_count * F.lit(3600)) / F.lit(100),
     )
 
 
