@@ -67,9 +67,14 @@ GROUP BY ALL
 """
 
 
-EXPORT_AS_LOG = r"""
-SELECT CASE WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+def export_as_log(extra: str = "") -> str:
+    """The export in canonical columns; times that do not parse are NULL."""
+    return rf"""
+SELECT CASE WHEN regexp_full_match(datetime, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?')
             THEN try_cast(datetime AS TIMESTAMP) END AS datetime,
-       user_name AS username, keyboard, mouse, host_name AS host
+       user_name AS username, keyboard, mouse, host_name AS host{extra}
 FROM activity_export
 """
+
+
+EXPORT_AS_LOG = export_as_log()
