@@ -21,8 +21,14 @@ FACT_COLUMNS = [
 
 
 def daily_attendance(log: DataFrame, shift_seconds: int = 9 * 3600, min_idle_samples: int = 6) -> DataFrame:
+    return attendance_from_instants(instant_counts(log), shift_seconds, min_idle_samples)
+
+
+def attendance_from_instants(instants: DataFrame, shift_seconds: int = 9 * 3600,
+                             min_idle_samples: int = 6) -> DataFrame:
+    """Daily facts from per-instant active/inactive counts (see ``idle.instant_counts``)."""
     qualifies = F.col("samples") >= int(min_idle_samples)
-    days = stretches(instant_counts(log)).groupBy(*KEY).agg(
+    days = stretches(instants).groupBy(*KEY).agg(
         F.min("first_at").alias("login"),
         F.max("last_at").alias("logout"),
         F.sum("rows").cast("long").alias("samples"),

@@ -250,6 +250,34 @@ def publish_all_reports(spark: SparkSession, data_dir: str, params: Params = DEF
     return out
 
 
+_SUMMARY_FIGURES = f"""
+WITH d AS ({_sql.user_days()}),
+i AS ({_sql.idle_samples()}),
+per_day AS (SELECT d.*, coalesce({_sql.half_up('i.idle_samples * 500', '60')}, 0) AS idle_h
+            FROM d LEFT JOIN i ON d.username IS NOT DISTINCT FROM i.username AND d.work_date = i.work_date)
+SELECT u.username, coalesce(sum(p.idle_h), 0) AS idle_h,
+       count(p.work_date) FILTER (WHERE p.is_late)::BIGINT AS late_count,
+       coalesce(sum(p.late_seconds), 0) AS late_s, count(p.work_date) AS days
+FROM ({_sql.USERS}) u LEFT JOIN per_day p ON u.username IS NOT DISTINCT FROM p.username GROUP BY ALL
+"""
+
+PUBLISH_ALL_REPORTS_SQL = f"""
+WITH f AS ({_SUMMARY_FIGURES}), a AS ({_AVERAGE_HOURS})
+SELECT 'late_count' AS report, username, late_count::DOUBLE AS value FROM f
+UNION ALL
+SELECT 'average_late_hours', username,
+       CASE WHEN late_count > 0 THEN {_sql.half_up('late_s * 100', 'late_count * 3600')} / 100 END FROM f
+UNION ALL
+SELECT 'leave_days', username, ((SELECT count(*) FROM ({_sql.WORKING_DATES})) - days)::DOUBLE FROM f
+UNION ALL
+SELECT 'idle_hours', username, idle_h / 100 FROM f
+UNION ALL
+SELECT 'highest_average_hours', username, average_hours FROM a
+UNION ALL
+SELECT 'lowest_average_hours', username, average_hours FROM a
+"""
+
+
 # --------------------------------------------------------- configured runs
 
 

@@ -1,0 +1,137 @@
+"""A keyed Parquet table that micro-batches upsert into.
+
+Rows carry a bucket column that the table is partitioned by (a date, or a
+hash bucket of the user).  An upsert reads only the buckets the batch touches
+(partition pruning), replaces the rows of the batch's keys, and rewrites just
+those buckets by dynamic partition overwrite.  The new buckets are staged in
+a folder of their own first, because a job cannot overwrite the files it
+reads.  Every upsert is a deterministic replace, so replaying a micro-batch
+after a restart leaves the table unchanged.
+
+A key whose new value is "nothing" (a withdrawn alert, a day without idle
+runs) is stored as one marker row with ``_present = false`` so its bucket is
+still rewritten; :meth:`KeyedTable.read` leaves markers out.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "_bucket"
+PRESENT = "_present"
+
+
+def user_bucket(username: Column | str = "username", buckets: int = 64) -> Column:
+    """A stable hash bucket of the user name (NULL names share a bucket)."""
+    c = F.col(username) if isinstance(username, str) else username
+    return F.pmod(F.xxhash64(c), F.lit(int(buckets))).cast("int")
+
+
+def date_bucket(work_date: Column | str = "work_date") -> Column:
+    """The date as text, with one bucket for a NULL date."""
+    c = F.col(work_date) if isinstance(work_date, str) else work_date
+    return F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit("none"))
+
+
+@dataclass
+class KeyedTable:
+    """Parquet table at ``path`` keyed by ``keys`` with value columns of ``schema``.
+
+    ``bucket`` maps a row to its partition; ``staging_root`` is a folder the
+    table owns for staged rewrites.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: list[str]
+    schema: T.StructType
+    bucket: callable
+    staging_root: str
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [
+            T.StructField(PRESENT, T.BooleanType()), T.StructField(BUCKET, T.StringType())
+        ])
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e).lower():
+                return None
+            raise
+
+    def read(self) -> DataFrame:
+        """The current rows (markers removed)."""
+        stored = self._stored()
+        cols = [f.name for f in self.schema.fields]
+        if stored is None:
+            return self.spark.createDataFrame([], self.schema)
+        return stored.where(F.col(PRESENT)).select(*cols)
+
+    def read_buckets(self, buckets: list[str]) -> DataFrame:
+        stored = self._stored()
+        if stored is None:
+            return self.spark.createDataFrame([], self._stored_schema())
+        return stored.where(F.col(BUCKET).isin(buckets))
+
+    def _renamed_keys(self, df: DataFrame, prefix: str) -> DataFrame:
+        return df.select(*[F.col(k).alias(prefix + k) for k in self.keys]).distinct()
+
+    def _matches(self, df: DataFrame, prefix: str) -> Column:
+        return reduce(lambda a, b: a & b, [df[k].eqNullSafe(F.col(prefix + k)) for k in self.keys])
+
+    def upsert(self, rows: DataFrame, batch_id: int, replaced_keys: DataFrame | None = None) -> None:
+        """Replace every stored row of the touched keys with ``rows``.
+
+        ``rows`` has the table's columns; several rows per key are allowed.
+        Keys listed in ``replaced_keys`` but absent from ``rows`` end up
+        empty (a marker row).  ``replaced_keys`` defaults to the keys of ``rows``.
+        """
+        cols = [f.name for f in self.schema.fields]
+        rows = rows.select(*cols)
+        keys = (replaced_keys if replaced_keys is not None else rows).select(*self.keys).distinct()
+        keys = keys.withColumn(BUCKET, self.bucket(keys).cast("string")).persist()
+        try:
+            touched = [r[0] for r in keys.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            new_rows = rows.withColumn(PRESENT, F.lit(True)).withColumn(BUCKET, self.bucket(rows).cast("string"))
+            markers = keys.join(self._renamed_keys(new_rows, "_n_"), self._matches(keys, "_n_"), "left_anti")
+            markers = markers.select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in self.keys else F.col(f.name)
+                  for f in self.schema.fields],
+                F.lit(False).alias(PRESENT),
+                F.col(BUCKET),
+            )
+            old = self.read_buckets(touched)
+            kept = old.join(self._renamed_keys(keys, "_k_"), self._matches(old, "_k_"), "left_anti")
+            merged = kept.select(*cols, PRESENT, BUCKET).unionByName(
+                new_rows.select(*cols, PRESENT, BUCKET)
+            ).unionByName(markers)
+            staging = f"{self.staging_root}/batch={int(batch_id)}"
+            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+            staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BUCKET)
+                .parquet(self.path)
+            )
+        finally:
+            keys.unpersist()
+
+
+def rows_for_keys(table: KeyedTable, keys: DataFrame) -> DataFrame:
+    """Stored present rows of the given keys, reading only their buckets."""
+    keys = keys.select(*table.keys).distinct()
+    touched = [r[0] for r in keys.select(table.bucket(keys).cast("string")).distinct().collect()]
+    old = table.read_buckets(touched).where(F.col(PRESENT))
+    renamed = keys.select(*[F.col(k).alias("_q_" + k) for k in table.keys])
+    match = reduce(lambda a, b: a & b, [old[k].eqNullSafe(F.col("_q_" + k)) for k in table.keys])
+    return old.join(renamed, match, "left_semi").select(*[f.name for f in table.schema.fields])
