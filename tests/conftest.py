@@ -42,6 +42,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[8]")
         .appName("worktime-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", str(checkpoints))
