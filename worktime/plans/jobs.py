@@ -286,7 +286,8 @@ class JobConfig:
     """Inputs and outputs of a report job.
 
     ``log`` and ``idle`` are JDBC settings or Parquet paths; ``export_csv`` is
-    the wide export's headered CSV path; ``output_root`` holds the JSON and
+    the wide export's headered CSV path (``export_null_value`` is its text
+    for NULL); ``output_root`` holds the JSON and
     XML folders; ``tables`` maps report names to JDBC settings (reports not
     listed get a Parquet table folder under ``output_root``).
     """
@@ -295,6 +296,7 @@ class JobConfig:
     log: object = None
     idle: object = None
     export_csv: str | None = None
+    export_null_value: str = ""
     tables: dict = field(default_factory=dict)
     params: Params = DEFAULTS
 
@@ -319,7 +321,7 @@ def _read_idle(spark: SparkSession, source) -> DataFrame:
 
 def run_lateness_job(spark: SparkSession, config: JobConfig) -> dict[str, ReportTarget]:
     """Export CSV -> late-count (highest first), average-lateness and leave reports, published."""
-    log = activity_columns(read_export_csv(spark, config.export_csv))
+    log = activity_columns(read_export_csv(spark, config.export_csv, config.export_null_value))
     report = lateness_report(log, config.params).persist()
     try:
         reports = {
