@@ -95,7 +95,11 @@ def typical_day_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> Data
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=int(k), seed=int(seed), featuresCol="features", predictionCol="cluster"),
     ])
-    model = pipeline.fit(features)
+    # k-means passes over the features once per iteration; keep them cached
+    # instead of recomputing the log pipeline each time.
+    cached = features.persist()
+    model = pipeline.fit(cached)
+    cached.unpersist()
     return model.transform(features).select(
         "username", F.col("cluster").cast("int").alias("cluster"), "arrival_hour", "span_hours"
     )
