@@ -40,10 +40,24 @@ def log_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> Da
     )
 
 
+def _persisted(handler):
+    """Run ``handler`` on a cached micro-batch: it reads the batch several times,
+    and each read would otherwise re-run the stateful aggregation."""
+
+    def run(batch: DataFrame, batch_id: int):
+        cached = batch.persist()
+        try:
+            handler(cached, batch_id)
+        finally:
+            cached.unpersist()
+
+    return run
+
+
 def _start(df: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True):
     writer = (
         df.writeStream.outputMode("update")
-        .foreachBatch(handler)
+        .foreachBatch(_persisted(handler))
         .option("checkpointLocation", checkpoint)
         .queryName(name)
     )

@@ -43,7 +43,10 @@ class KeyedTable:
     """Parquet table at ``path`` keyed by ``keys`` with value columns of ``schema``.
 
     ``bucket`` maps a row to its partition; ``staging_root`` is a folder the
-    table owns for staged rewrites.
+    table owns for staged rewrites.  Rewritten buckets are clustered before
+    writing so each becomes ``files_per_bucket`` files (raise it for buckets
+    larger than one task should write), instead of one file per task and
+    bucket, which would multiply files with every batch.
     """
 
     spark: SparkSession
@@ -52,6 +55,7 @@ class KeyedTable:
     schema: T.StructType
     bucket: callable
     staging_root: str
+    files_per_bucket: int = 1
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [
@@ -115,6 +119,8 @@ class KeyedTable:
                 new_rows.select(*cols, PRESENT, BUCKET)
             ).unionByName(markers)
             staging = f"{self.staging_root}/batch={int(batch_id)}"
+            spread = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(int(self.files_per_bucket)))
+            merged = merged.repartition(F.col(BUCKET), spread)
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
             staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
             (
