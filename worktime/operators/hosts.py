@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worktime.sources.workspace import checkpoint_root
+
 
 def concurrent_host_sessions(log: DataFrame, slot: str = "5 minutes") -> DataFrame:
     """(username, slot) pairs with samples from two or more hosts.
@@ -32,6 +34,7 @@ def shared_workstation_groups(log: DataFrame, max_rounds: int = 1000) -> DataFra
     each round is checkpointed so the plan does not grow with the rounds, and
     the loop stops when no label changes (at most the graph's diameter).
     """
+    checkpoint_root(log.sparkSession)
     edges = (
         log.where(F.col("username").isNotNull())
         .select("username", "host")
