@@ -62,7 +62,7 @@ def test_edge_case_log_gives_the_expected_summary(spark):
     assert got == EXPECTED
 
 
-def test_reference_sequence_gives_13_samples_and_108(spark):
+def test_known_sequence_gives_13_samples_and_108(spark):
     log = build(spark, [("u", "2019-05-21 06:05:02", 5, "11100000001000000")])
     r = idle.daily_idle_hours(log).first()
     assert r.idle_hours == 1.08
