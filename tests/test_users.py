@@ -20,6 +20,7 @@ CASES = [
     ("lowest_hours_job", jobs.lowest_hours_job, jobs.LOWEST_HOURS_JOB_SQL),
     ("lateness_job", jobs.lateness_job, jobs.LATENESS_JOB_SQL),
     ("publish_report", jobs.publish_report, jobs.PUBLISH_REPORT_SQL),
+    ("early_departures", users.early_departures, users.EARLY_DEPARTURES_SQL),
 ]
 
 

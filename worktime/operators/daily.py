@@ -96,3 +96,19 @@ def daily_work_hours(log: DataFrame) -> DataFrame:
         "username", "work_date", "work_seconds",
         (F.col("work_seconds") / F.lit(3600)).alias("work_hours"),
     )
+
+
+def early_departures(log: DataFrame, shift_end_seconds: int) -> DataFrame:
+    """User-days whose last sample is strictly before the shift end, with whole seconds left early.
+
+    The seconds count from the logout with its fraction dropped to the shift end.
+    """
+    end = shift_start_at("work_date", shift_end_seconds)
+    return (
+        daily_login_logout(log)
+        .where(F.col("logout") < end)
+        .select(
+            "username", "work_date", "logout",
+            (whole_seconds(end) - whole_seconds("logout")).cast("long").alias("early_seconds"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from worktime.config import Params
+from worktime.config import Params, shift_seconds
 from worktime.operators import attendance, daily, hours, lateness, summary
 from worktime.plans import _sql
 from worktime.plans._inputs import activity_log
@@ -162,3 +162,15 @@ SELECT username, idle_h / 100 AS idle_hours, total_h / 100 AS total_work_hours,
        {_sql.half_up('total_h - idle_h', '6')} / 100 AS average_hours
 FROM t
 """
+
+
+def early_departures(spark: SparkSession, data_dir: str, shift_end: str = "17:00:00") -> DataFrame:
+    """User-days that ended before the shift end, and by how many seconds."""
+    return daily.early_departures(activity_log(spark, data_dir), shift_seconds(shift_end))
+
+
+EARLY_DEPARTURES_SQL = f"""
+SELECT username, work_date, logout,
+       epoch(work_date + INTERVAL 17 HOUR)::BIGINT - {_sql.whole('logout')} AS early_seconds
+FROM ({_sql.user_days()}) WHERE logout < work_date + INTERVAL 17 HOUR
+"""
