@@ -112,7 +112,7 @@ def quality_signals(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     )
     covered = F.transform(starts, lambda s, i: F.least(F.lit(size), F.coalesce(F.get(starts, i + 1) - s, F.lit(size))))
     text_length = F.length(F.coalesce("text", F.lit("")))
-    return (
+    judged = (
         counted.withColumn("_ranked", sequences)
         .withColumn("_starts", F.sort_array(repeated))
         .withColumns(
@@ -127,8 +127,9 @@ def quality_signals(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
             (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")),
         )
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= rules.max_lost))
-        .select(*source.columns, *new)
     )
+    # Unpacking a struct keeps later filters above the statistics; pushed below, they would compute them many times over.
+    return judged.select(*source.columns, F.inline(F.array(F.struct(*new))))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
