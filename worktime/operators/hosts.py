@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worktime.operators.components import connected_components
 from worktime.sources.workspace import checkpoint_root
 
 
@@ -25,35 +26,22 @@ def concurrent_host_sessions(log: DataFrame, slot: str = "5 minutes") -> DataFra
     )
 
 
-def shared_workstation_groups(log: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def shared_workstation_groups(log: DataFrame) -> DataFrame:
     """Connected components of the account-host graph, labelled by their smallest username.
 
-    Min-label propagation over the distinct (account, host) edges: each round
-    gives every host the smallest label of its accounts and every account the
-    smallest label of its hosts.  The edge list and labels stay distributed;
-    each round is checkpointed so the plan does not grow with the rounds, and
-    the loop stops when no label changes (at most the graph's diameter).
+    Each host links its accounts to the smallest of them, which keeps one edge
+    per (account, host) pair however many accounts a host has; the components
+    of those edges are the groups.  Accounts linked to nobody form their own.
     """
     checkpoint_root(log.sparkSession)
-    edges = (
-        log.where(F.col("username").isNotNull())
-        .select("username", "host")
+    uses = log.where(F.col("username").isNotNull()).select("username", "host").distinct().checkpoint(eager=True)
+    first = uses.where(F.col("host").isNotNull()).groupBy("host").agg(F.min("username").alias("b"))
+    labels = connected_components(uses.join(first, "host").select(F.col("username").alias("a"), "b"))
+    groups = (
+        uses.select("username")
         .distinct()
-        .checkpoint(eager=True)
+        .join(labels, F.col("username") == F.col("node"), "left")
+        .select("username", F.coalesce("component", "username").alias("group_id"))
     )
-    labels = edges.select("username").distinct().withColumn("label", F.col("username")).checkpoint(eager=True)
-    for _ in range(int(max_rounds)):
-        host_label = edges.join(labels, "username").groupBy("host").agg(F.min("label").alias("hl"))
-        proposed = edges.join(host_label, "host").groupBy("username").agg(F.min("hl").alias("new_label"))
-        updated = (
-            labels.join(proposed, "username")
-            .select("username", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("changed"))
-            .checkpoint(eager=True)
-        )
-        labels = updated.select("username", "label")
-        if updated.where("changed").isEmpty():
-            break
-    else:
-        raise RuntimeError("component labels did not settle")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
-    return labels.join(sizes, "label").select("username", F.col("label").alias("group_id"), "group_size")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
+    return groups.join(sizes, "group_id").select("username", "group_id", "group_size")

@@ -2,13 +2,13 @@
 
 Everything a job writes goes under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), in a fresh sub-folder per run, so no job ever
-touches a path it did not create.  A local session with no folder configured
-gets a private temporary one; a cluster session must configure it.
+touches a path it did not create.  A session that sets no such folder uses one
+beside its warehouse (``spark.sql.warehouse.dir``), which every executor of a
+cluster can reach as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,19 +17,12 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, also registered for ``DataFrame.checkpoint``."""
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    local = tempfile.mkdtemp(prefix="worktime-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
