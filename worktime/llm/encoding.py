@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_REMEMBERED = 1_500_000  # words kept per Python worker, about 250 MB
+_REMEMBERED = 400_000  # words kept from one call to the next in each Python worker, about 80 MB
 _STOPS = (".", ",")
 
 

@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from worktime.llm.encoding import TextEncoder
 from worktime.sources.workspace import new_run_dir
 
-_SLICE_BYTES = 32 << 20  # text encoded at once; bounds a task's working memory
+_SLICE_BYTES = 16 << 20  # text encoded at once; bounds a task's working memory
 
 
 def _slices_by_size(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
