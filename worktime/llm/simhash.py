@@ -14,12 +14,13 @@ compared.  Exact copies share a fingerprint and enter the index once.
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worktime.operators.components import connected_components
@@ -63,96 +64,135 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return of(text)
 
 
-def _byte(fp: Column, position: int) -> Column:
-    return F.shiftrightunsigned(fp, 8 * position).bitwiseAND(F.lit(255))
-
-
 def _postings(fps: DataFrame, max_bits: int) -> DataFrame:
-    """(positions, values, fp): each fingerprint under every combination of its bytes that a link must share.
+    """(key, fp): each fingerprint under every combination of its bytes that a link must share.
 
-    ``positions`` has a bit for each byte position listed and ``values`` keeps
-    the fingerprint's bytes there and zeros elsewhere.
+    The key hashes the positions listed and the bytes there, so two lists that
+    happen to share a key only add candidates.
     """
-    shared = 8 - max_bits
     lists = []
-    for combo in combinations(range(8), shared):
+    for combo in combinations(range(8), 8 - max_bits):
         mask = sum(255 << 8 * p for p in combo)
         signed = mask - (1 << 64) if mask >= 1 << 63 else mask
-        lists.append(
-            F.struct(
-                F.lit(sum(1 << p for p in combo)).alias("positions"),
-                F.col("fp").bitwiseAND(F.lit(signed)).alias("values"),
-            )
-        )
-    return fps.select("fp", F.explode(F.array(*lists)).alias("p")).select("p.positions", "p.values", "fp")
+        lists.append(F.xxhash64(F.lit(signed), F.col("fp").bitwiseAND(F.lit(signed))))
+    return fps.select("fp", F.explode(F.array(*lists)).alias("key")).select("key", "fp")
 
 
-def _first_shared(a: Column, b: Column, shared: int) -> Column:
-    """The lowest ``shared`` byte positions in which two fingerprints agree, as bits."""
-    agree = [F.when(_byte(a.bitwiseXOR(b), p) == 0, 1).otherwise(0) for p in range(8)]
-    tally, first = F.lit(0), F.lit(0)
-    for p, same in enumerate(agree):
-        first = first + F.when(tally < shared, same * (1 << p)).otherwise(0)
-        tally = tally + same
-    return first
+def near_links(fps: DataFrame, max_bits: int = MAX_BITS, longest: int = LONGEST_LIST) -> DataFrame:
+    """Links (a, b) that connect the distinct fingerprints ``fp`` as all pairs within ``max_bits`` bits do.
 
-
-def near_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b), a < b, between distinct fingerprints ``fp`` at most ``max_bits`` bits apart.
-
-    Short index lists give every link once.  A list of more than
-    ``LONGEST_LIST`` fingerprints is cut into blocks, each pair of blocks is
-    compared in a task of its own, and only as many links are kept as connect
-    the same fingerprints, so a dense group costs rows in proportion to its
-    size and not to its pairs.
+    The index is shuffled once and read list by list in key order.  Of a list,
+    only as many links are kept as connect the same fingerprints, so a dense
+    group costs rows in proportion to its size and not to its pairs.  Lists of
+    more than ``longest`` fingerprints pass through to a second step, which cuts them into
+    blocks and compares each pair of blocks in a group of its own.
     """
     if not 0 <= max_bits < 8:
         raise ValueError("max_bits must be 0 to 7, so that linked fingerprints share a byte")
-    key = ["positions", "values"]
-    postings = _postings(fps, max_bits)
-    lengths = postings.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    listed = postings.join(lengths, key)
-
-    short = listed.where(F.col("n") <= LONGEST_LIST)
-    a, b = F.col("fp"), F.col("other")
-    pairs = short.select(*key, "fp").join(short.select(*key, F.col("fp").alias("other")), key)
-    near = pairs.where(
-        (a < b)
-        & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)
-        & (_first_shared(a, b, 8 - max_bits) == F.col("positions"))
-    ).select(a.alias("a"), b.alias("b"))
-
-    blocks = F.ceil(F.col("n") / (LONGEST_LIST // 2)).cast("int")
-    block = F.pmod(F.xxhash64("fp"), blocks).cast("int")
+    read = (
+        _postings(fps, max_bits)
+        .repartition("key")
+        .sortWithinPartitions("key")
+        .mapInArrow(_scan_lists(max_bits, longest), "key long, a long, b long")
+        .checkpoint(eager=True)
+    )
+    long_lists = read.where(F.col("b").isNull())
+    sizes = long_lists.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / max(1, longest // 2)).cast("int").alias("blocks"))
     units = (
-        listed.where(F.col("n") > LONGEST_LIST)
-        .withColumn("blocks", blocks)
-        .withColumn("block", block)
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(*key, F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "fp")
+        long_lists.join(sizes, "key")
+        .withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "a")
     )
-    dense = units.groupBy(*key, "i", "j").applyInArrow(_forest(max_bits), "a long, b long")
-    return near.union(dense)
-
-
-def _forest(max_bits: int):
-    """Links that connect the same fingerprints of a group as all its links do."""
-
-    def links(group: pa.Table) -> pa.Table:
-        left = np.unique(group.column("fp").to_numpy()).view(np.uint64)
-        found: list[tuple[int, int]] = []
-        while len(left):
-            front, left = [left[0]], left[1:]
-            while front and len(left):
-                fp = front.pop()
-                near = np.bitwise_count(left ^ fp) <= max_bits
-                found += [(int(fp), int(x)) for x in left[near]]
+
+    def compare(unit: pa.Table) -> pa.Table:
+        return _as_table(_forest(unit.column("a").to_numpy(), max_bits))
+
+    dense = units.groupBy("key", "i", "j").applyInArrow(compare, "a long, b long")
+    return read.where(F.col("b").isNotNull()).select("a", "b").union(dense)
+
+
+def _as_table(links: np.ndarray) -> pa.Table:
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
+def _forest(fps: np.ndarray, max_bits: int) -> np.ndarray:
+    """Pairs of ``fps`` within ``max_bits`` bits, just enough to connect all that such pairs connect."""
+    left = np.unique(fps).view(np.uint64)
+    found = [np.empty((0, 2), np.int64)]
+    while len(left) > 1:
+        front, left = [left[0]], left[1:]
+        while front and len(left):
+            fp = front.pop()
+            near = np.bitwise_count(left ^ fp) <= max_bits
+            if near.any():
+                ends = left[near].view(np.int64)
+                found.append(np.stack([np.full(len(ends), fp).view(np.int64), ends], axis=1))
                 front += list(left[near])
                 left = left[~near]
-        ends = np.array(found, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-        return pa.table({"a": ends.min(axis=1), "b": ends.max(axis=1)} if len(ends) else {"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    return np.concatenate(found)
+
+
+def _scan_lists(max_bits: int, longest: int):
+    """Read postings in key order and yield each list's links, or its fingerprints with b NULL if it is long."""
+
+    def output(keys: np.ndarray, a: np.ndarray, b: np.ndarray | None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.int64()), pa.array(a, pa.int64()), pa.nulls(len(a), pa.int64()) if b is None else pa.array(b, pa.int64())],
+            names=["key", "a", "b"],
+        )
 
-    return links
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, fps = np.empty(0, np.int64), np.empty(0, np.int64)  # the list not yet ended
+        long_key = None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                keys = np.concatenate([keys, batch.column(0).to_numpy()])
+                fps = np.concatenate([fps, batch.column(1).to_numpy()])
+            if not len(keys):
+                continue
+            starts = np.concatenate([[0], np.nonzero(np.diff(keys))[0] + 1, [len(keys)]])
+            ended = len(starts) - 1 if batch is None else len(starts) - 2
+            links = []
+            for k in np.nonzero((np.diff(starts)[:ended] > 1) | (keys[starts[:-1]][:ended] == long_key))[0].tolist():
+                low, high = starts[k], starts[k + 1]
+                if high - low > longest or keys[low] == long_key:
+                    yield output(keys[low:high], fps[low:high], None)
+                else:
+                    links.append(_forest(fps[low:high], max_bits))
+            if links:
+                found = np.unique(np.concatenate(links), axis=0)
+                yield output(np.zeros(len(found), np.int64), found[:, 0], found[:, 1])
+            keys, fps = keys[starts[ended] :], fps[starts[ended] :]
+            if len(keys) > longest or (len(keys) and keys[0] == long_key):
+                yield output(keys, fps, None)
+                long_key, keys, fps = keys[0], keys[:0], fps[:0]
+
+    return scan
+
+
+def _stage(docs: DataFrame, shingle_words: int, keep_text: bool = True) -> DataFrame:
+    """The rows as doc, each with its doc_id, fp and a row number, written once so that no text is hashed twice."""
+    kept = [c for c in docs.columns if keep_text or c != "text"]
+    staged = new_run_dir(docs.sparkSession, "fingerprints")
+    docs.select(
+        "doc_id",
+        F.struct(*kept).alias("doc"),
+        fingerprint(docs["text"], shingle_words).alias("fp"),
+        F.monotonically_increasing_id().alias("row"),
+    ).write.parquet(staged)
+    return docs.sparkSession.read.parquet(staged)
+
+
+def _groups(staged: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, root, component_id): the group of each distinct fingerprint and its smallest doc_id."""
+    fps = staged.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint(eager=True)
+    linked = connected_components(near_links(fps, max_bits))
+    rooted = fps.join(linked, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("root")
+    )
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rooted.join(smallest, "root").select("fp", "root", "component_id")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -161,22 +201,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     Every row stays, repeated rows included.  NULL or wordless texts have
     fingerprint 0 and link like any other.  A group whose every ``doc_id`` is
     NULL has a NULL component.  The rows pass through the shared run folder
-    once, with their fingerprints, so no text is hashed twice; select only the
-    columns needed.  Columns of ``docs`` named like the two new ones are replaced.
+    once; select only the columns needed.  Columns of ``docs`` named like the
+    two new ones are replaced.
     """
-    spark = docs.sparkSession
-    staged = new_run_dir(spark, "fingerprints")
+    staged = _stage(docs, shingle_words)
     kept = [c for c in docs.columns if c not in ("fingerprint", "component_id")]
-    docs.select(*kept, fingerprint(docs["text"], shingle_words).alias("fingerprint")).write.parquet(staged)
-    marked = spark.read.parquet(staged)
-    fps = marked.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("first_id")).checkpoint(eager=True)
-    groups = connected_components(near_links(fps, max_bits))
-    rooted = fps.join(groups, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("root")
+    return staged.join(_groups(staged, max_bits), "fp").select(
+        *[F.col("doc")[c].alias(c) for c in kept], F.col("fp").alias("fingerprint"), "component_id"
     )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = rooted.join(smallest, "root").select(F.col("fp").alias("fingerprint"), "component_id")
-    return marked.join(labels, "fingerprint").select(*kept, "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -185,15 +217,15 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Of rows that repeat this id inside a group one stays, and a group without
     any id keeps one row.
     """
-    marked = near_duplicate_groups(docs, shingle_words, max_bits)
-    first = marked.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    group = [F.coalesce("component_id", "fingerprint"), F.col("component_id").isNull()]
-    row = F.row_number().over(Window.partitionBy(*group).orderBy("fingerprint", F.xxhash64("text")))
-    return first.withColumn("_row", row).where("_row = 1").select(*docs.columns)
+    staged = _stage(docs, shingle_words)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row").alias("order"))
+    chosen = staged.select("doc_id", "fp", "row").join(_groups(staged, max_bits), "fp").groupBy("root").agg(first.alias("first"))
+    return staged.join(chosen.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, fingerprint (16 lower-case hex digits) and component_id of every document."""
-    return near_duplicate_groups(docs.select("doc_id", "text")).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    staged = _stage(docs.select("doc_id", "text"), SHINGLE_WORDS, keep_text=False)
+    return staged.join(_groups(staged, MAX_BITS), "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
