@@ -248,4 +248,5 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def clean_of_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark passage."""
-    return mark_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*docs.columns)
+    packed = docs.select("text", F.struct(*docs.columns).alias("doc"))
+    return mark_leaks(packed, benchmark).where(F.size("leaks") == 0).select("doc.*")

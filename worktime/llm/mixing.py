@@ -130,8 +130,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_RE
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: ``docs`` with each row as often as the mix takes it."""
-    copies = F.explode(F.sequence(F.lit(1), F.col("repeats")))
-    return mix(docs).where("repeats > 0").select(*[F.col(c) for c in docs.columns], copies.alias("_copy")).drop("_copy")
+    packed = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("doc"))
+    return mix(packed).where("repeats > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("doc.*")
 
 
 def mix_report(docs: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def quality_signals(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     with_words = F.filter(F.col("_lines"), lambda x: x.rlike(WORD))
     new = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "lost", "kept", "cleaned_text")
-    source = docs.select(*[c for c in docs.columns if c not in new])
+    kept = [c for c in docs.columns if c not in new]
+    source = docs.select("text", F.struct(*kept).alias("_doc"))
 
     counted = source.withColumns({"_words": words(F.col("text")), "_lines": lines}).withColumns(
         {
@@ -129,7 +130,7 @@ def quality_signals(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= rules.max_lost))
     )
     # Unpacking a struct keeps later filters above the statistics; pushed below, they would compute them many times over.
-    return judged.select(*source.columns, F.inline(F.array(F.struct(*new))))
+    return judged.select(*[F.col("_doc")[c].alias(c) for c in kept], F.inline(F.array(F.struct(*new))))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
@@ -141,6 +142,6 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with failing lines taken out of ``text`` (and ``n_chars``, if there, set anew)."""
-    kept = quality_signals(docs).where("kept")
+    judged = quality_signals(docs.select("text", F.struct(*docs.columns).alias("doc"))).where("kept")
     columns = {"text": F.col("cleaned_text"), "n_chars": F.length("cleaned_text").cast("long")}
-    return kept.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns])
+    return judged.select(*[columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
