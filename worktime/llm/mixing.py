@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from worktime.llm.text import word_count
 from worktime.operators.reports import with_position
-from worktime.sources.workspace import checkpoint_root
+from worktime.sources.workspace import checkpoint_root, new_run_dir
 
 MOST_REPEATS = 3
 WEIGHTS = (1, 2, 3)
@@ -118,7 +118,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_RE
     budgets = planned.select(
         "key", "source_size", "target", whole.cast("int").alias("whole"), (F.col("target") - whole * F.col("source_size")).alias("wanted")
     )
-    plan = hash_thresholds(places, budgets)
+    # Written, the plan has a known size: Spark broadcasts it if it is small and shuffles the documents only if not.
+    written = new_run_dir(docs.sparkSession, "mix")
+    hash_thresholds(places, budgets).write.parquet(written)
+    plan = docs.sparkSession.read.parquet(written)
     once_more = (_bucket(place, LEVELS - 1) < F.col("threshold")).cast("int")
     return (
         sized.withColumn("_key", _source_key(F.col("source")))
