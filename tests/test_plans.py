@@ -3,10 +3,17 @@
 import pytest
 
 from worktime.plans import calendar, daily, jobs, quality, users
+from worktime.sources.log import read_log_parquet
+from worktime.sources.tables import table_path
+
+
+def _idle_report(spark, data_dir):
+    return jobs.idle_report(read_log_parquet(spark, table_path(data_dir, "activity_log")))
+
 
 BATCH_QUERIES = [
     daily.daily_attendance, daily.idle_runs, daily.daily_activity_sequence, users.attendance_summary,
-    users.leave_dates, users.late_streaks, jobs.idle_job, jobs.highest_hours_job, jobs.lateness_job,
+    users.leave_dates, users.late_streaks, _idle_report,
     quality.log_quality_summary, quality.repeated_samples, calendar.concurrent_host_sessions,
     calendar.unusual_idle_days, calendar.login_time_median,
 ]

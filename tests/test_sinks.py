@@ -91,7 +91,7 @@ def test_jdbc_settings_validate_and_build_options():
                      partition_column="datetime", lower_bound="2026-03-01", upper_bound="2026-04-01",
                      num_partitions=16)
     opts = s.options()
-    assert opts["partitionColumn"] == "datetime" and opts["numPartitions"] == "16"
+    assert opts["preferTimestampNTZ"] == "true" and opts["partitionColumn"] == "datetime" and opts["numPartitions"] == "16"
     with pytest.raises(ValueError):
         JdbcSettings(url="", table="t")
     with pytest.raises(ValueError):

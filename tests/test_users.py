@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests import landing
 from tests.compare import assert_same
 from worktime.plans import jobs, users
 
@@ -18,7 +19,7 @@ CASES = [
     ("idle_job", jobs.idle_job, jobs.IDLE_JOB_SQL),
     ("highest_hours_job", jobs.highest_hours_job, jobs.HIGHEST_HOURS_JOB_SQL),
     ("lowest_hours_job", jobs.lowest_hours_job, jobs.LOWEST_HOURS_JOB_SQL),
-    ("lateness_job", jobs.lateness_job, jobs.LATENESS_JOB_SQL),
+    ("lateness_job", landing.lateness_job, jobs.LATENESS_JOB_SQL),
     ("publish_report", jobs.publish_report, jobs.PUBLISH_REPORT_SQL),
     ("early_departures", users.early_departures, users.EARLY_DEPARTURES_SQL),
 ]

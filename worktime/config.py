@@ -111,7 +111,8 @@ class JdbcSettings:
 
     def options(self) -> dict:
         opts = {"url": self.url, "dbtable": self.table, "fetchsize": str(self.fetchsize),
-                "batchsize": str(self.batchsize)}
+                "batchsize": str(self.batchsize),
+                "preferTimestampNTZ": "true"}
         if self.user is not None:
             opts["user"] = self.user
         if self.password is not None:

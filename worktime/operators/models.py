@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worktime.functions import seconds_of_day
+from worktime.functions import is_active, seconds_of_day
 from worktime.operators.calendar import iso_weekday
 
 
@@ -60,7 +60,7 @@ def lateness_chance(late_days: DataFrame, train_before: str, predict_from: str,
 
 
 def day_shape_features(facts: DataFrame, log: DataFrame) -> DataFrame:
-    """Per user: mean arrival hour, mean span hours, and the active share of samples by hour of day.
+    """Per user: mean arrival hour, mean span hours, and how their active samples spread over the hours of a day.
 
     ``facts`` carries username, login and work_seconds per user-day.
     """
@@ -69,15 +69,16 @@ def day_shape_features(facts: DataFrame, log: DataFrame) -> DataFrame:
         (F.avg("work_seconds") / F.lit(3600)).alias("span_hours"),
     )
     timed = log.where(F.col("datetime").isNotNull())
+    active = is_active().cast("int")
     hourly = (
         timed.withColumn("h", F.hour("datetime"))
         .groupBy("username")
         .pivot("h", list(range(24)))
-        .agg(F.count(F.lit(1)))
+        .agg(F.sum(active))
     )
     total = sum(F.coalesce(F.col(f"`{h}`"), F.lit(0)) for h in range(24))
     shares = hourly.select(
-        "username", *[(F.coalesce(F.col(f"`{h}`"), F.lit(0)) / total).alias(f"share_{h:02d}") for h in range(24)]
+        "username", *[F.coalesce(F.try_divide(F.coalesce(F.col(f"`{h}`"), F.lit(0)), total), F.lit(0.0)).alias(f"share_{h:02d}") for h in range(24)]
     )
     return per_user.join(shares.withColumnRenamed("username", "s_user"),
                          per_user["username"].eqNullSafe(F.col("s_user"))).drop("s_user")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from worktime.functions import calendar_date
 
-# Leading or trailing white space (Java regex \s: space, tab, line breaks, form feed).
-_EDGE_SPACE = r"^\s+|\s+$"
+# Leading or trailing white space of any script, no-break spaces included.
+_EDGE_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def strip_spaces(c):

@@ -22,7 +22,8 @@ from worktime.plans._inputs import activity_export, activity_log, stored_idle
 from worktime.sources.export import export_as_log, read_export_csv
 from worktime.sources.log import activity_columns, read_log_jdbc, read_log_parquet
 from worktime.sources.jdbc import read_jdbc
-from worktime.sources.sinks import ReportTarget, publish_report as publish, read_published
+from worktime.sources.sinks import ReportTarget, publish_report as publish, read_back_table, read_published
+from worktime.sources.tables import ACTIVITY_LOG, STORED_IDLE, table_path
 from worktime.sources.workspace import new_run_dir
 
 DEFAULTS = Params()
@@ -38,8 +39,9 @@ def idle_report(log: DataFrame, params: Params = DEFAULTS) -> DataFrame:
 
 
 def idle_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
-    """Idle hours per user from the whole activity log, most idle first."""
-    return idle_report(activity_log(spark, data_dir), params)
+    """Publish idle hours per user of the whole activity log, most idle first; return the published table."""
+    config = JobConfig(new_run_dir(spark, "idle-job"), log=table_path(data_dir, ACTIVITY_LOG), params=params)
+    return read_back_table(spark, run_idle_job(spark, config)["idle_hours"].table)
 
 
 IDLE_JOB_SQL = f"""
@@ -65,14 +67,24 @@ def lowest_hours_report(log: DataFrame, idle_table: DataFrame, params: Params =
     return sorted_report(average_hours_of(log, idle_table, params), "average_hours", descending=False)
 
 
+def _average_hours_job(spark: SparkSession, data_dir: str, name: str, params: Params) -> DataFrame:
+    config = JobConfig(
+        new_run_dir(spark, "average-hours-job"),
+        log=table_path(data_dir, ACTIVITY_LOG),
+        idle=table_path(data_dir, STORED_IDLE),
+        params=params,
+    )
+    return read_back_table(spark, run_average_hours_jobs(spark, config, (name,))[name].table)
+
+
 def highest_hours_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
-    """Average daily hours net of stored idle hours, highest first."""
-    return highest_hours_report(activity_log(spark, data_dir), stored_idle(spark, data_dir), params)
+    """Publish average daily hours net of stored idle hours, highest first; return the published table."""
+    return _average_hours_job(spark, data_dir, "highest_average_hours", params)
 
 
 def lowest_hours_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
-    """Average daily hours net of stored idle hours, lowest first."""
-    return lowest_hours_report(activity_log(spark, data_dir), stored_idle(spark, data_dir), params)
+    """Publish average daily hours net of stored idle hours, lowest first; return the published table."""
+    return _average_hours_job(spark, data_dir, "lowest_average_hours", params)
 
 
 _AVERAGE_HOURS = f"""
@@ -111,9 +123,18 @@ def lateness_report(log: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     )
 
 
-def lateness_job(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
-    """Lateness and leave per user of the wide export."""
-    return lateness_report(export_as_log(activity_export(spark, data_dir)), params)
+def lateness_of_export(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """Publish the three lateness reports of the configured export; return them joined, one row per user."""
+    targets = run_lateness_job(spark, config)
+    late, average, leave = (
+        read_back_table(spark, targets[name].table).withColumnRenamed("username", f"u{i}")
+        for i, name in enumerate(("late_count", "average_late_hours", "leave_days"))
+    )
+    return (
+        late.join(average, F.col("u0").eqNullSafe(F.col("u1")))
+        .join(leave, F.col("u0").eqNullSafe(F.col("u2")))
+        .select(F.col("u0").alias("username"), "late_count", "average_late_hours", "leave_days")
+    )
 
 
 _EXPORT_DAYS = _sql.user_days("export_log")
@@ -179,18 +200,6 @@ REPORT_NAMES = (
 )
 
 
-def all_reports(log: DataFrame, idle_table: DataFrame, params: Params = DEFAULTS) -> dict[str, DataFrame]:
-    """The six reports from one log, sharing one per-user fold of the daily facts.
-
-    The daily facts (one pipeline over the log) feed a single per-user
-    aggregate that carries every sum the six reports need, so the log is
-    scanned and shuffled once.  Callers persist the returned frames' common
-    parent by persisting :func:`per_user_figures`.
-    """
-    figures = per_user_figures(log, params)
-    return reports_from_figures(figures, log, idle_table, params)
-
-
 def per_user_figures(log: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     facts = attendance.daily_attendance(log, params.shift_seconds, params.min_idle_samples)
     return summary.per_user_totals(facts, log, params.sample_minutes)
@@ -201,7 +210,7 @@ def reports_from_figures(figures: DataFrame, log: DataFrame, idle_table: DataFra
     from worktime.functions import half_up
 
     total_h = figures.select("username", half_up(F.col("work_seconds") * F.lit(100), 3600).alias("total_h"))
-    average = hours.average_hours(total_h, hours.idle_lookup(idle_table), params.days)
+    average = hours.average_hours(total_h, hours.idle_lookup(idle_table), params.days).persist()
     working = lateness.working_days(log).scalar()
     return {
         "late_count": sorted_report(figures.select("username", "late_count"), "late_count", True),
@@ -297,6 +306,7 @@ class JobConfig:
     idle: object = None
     export_csv: str | None = None
     export_null_value: str = ""
+    export_multi_line: bool = False
     tables: dict = field(default_factory=dict)
     params: Params = DEFAULTS
 
@@ -321,7 +331,7 @@ def _read_idle(spark: SparkSession, source) -> DataFrame:
 
 def run_lateness_job(spark: SparkSession, config: JobConfig) -> dict[str, ReportTarget]:
     """Export CSV -> late-count (highest first), average-lateness and leave reports, published."""
-    log = activity_columns(read_export_csv(spark, config.export_csv, config.export_null_value))
+    log = activity_columns(read_export_csv(spark, config.export_csv, config.export_null_value, config.export_multi_line))
     report = lateness_report(log, config.params).persist()
     try:
         reports = {
@@ -339,15 +349,21 @@ def run_idle_job(spark: SparkSession, config: JobConfig) -> dict[str, ReportTarg
     return {"idle_hours": _publish(report, config.target("idle_hours"))}
 
 
-def run_average_hours_jobs(spark: SparkSession, config: JobConfig) -> dict[str, ReportTarget]:
+def run_average_hours_jobs(
+    spark: SparkSession, config: JobConfig, names: tuple[str, ...] = ("highest_average_hours", "lowest_average_hours")
+) -> dict[str, ReportTarget]:
+    """Average-hours reports, published.  Without a stored idle table, idle hours come from the log itself."""
     log = _read_log(spark, config.log)
-    average = average_hours_of(log, _read_idle(spark, config.idle), config.params).persist()
+    if config.idle is None:
+        computed = idle.idle_hours_by_user(log, config.params.min_idle_samples, config.params.sample_minutes)
+        stored = computed.withColumnRenamed("idle_hours", "idlehours")
+    else:
+        stored = _read_idle(spark, config.idle)
+    average = average_hours_of(log, stored, config.params).persist()
     try:
         return {
-            "highest_average_hours": _publish(
-                sorted_report(average, "average_hours", True), config.target("highest_average_hours")),
-            "lowest_average_hours": _publish(
-                sorted_report(average, "average_hours", False), config.target("lowest_average_hours")),
+            name: _publish(sorted_report(average, "average_hours", name.startswith("highest")), config.target(name))
+            for name in names
         }
     finally:
         average.unpersist()

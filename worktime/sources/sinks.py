@@ -82,7 +82,7 @@ class ReportTarget:
     row_tag: str = ROW_TAG
 
 
-def publish_report(df: DataFrame, target: ReportTarget, single_file: bool = True) -> None:
+def publish_report(df: DataFrame, target: ReportTarget, single_file: bool = False) -> None:
     """Write one report to its table, JSON folder and XML folder.
 
     The report is persisted first so its lineage runs once for three writes.
