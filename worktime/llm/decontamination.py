@@ -221,7 +221,8 @@ def _finder(block: list[tuple[int, str]], search: LeakSearch):
         hit = pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("first_word", pa.int32()), ("item_words", pa.int32())])
         return pa.array(index[0].find(texts), pa.list_(hit))
 
-    return F.arrow_udf(find, _HIT)
+    # Marked non-deterministic so that Spark doesn't search every text again to filter out empty results.
+    return F.arrow_udf(find, _HIT).asNondeterministic()
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:

@@ -150,7 +150,8 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
         match = pa.struct([("licence", pa.string()), ("dice", pa.float64()), ("places", pa.int32())])
         return pa.array([ready[0].scan(t.as_py()) for t in texts], pa.list_(match))
 
-    of = F.arrow_udf(scan, "array<struct<licence:string,dice:double,places:int>>")
+    # Marked non-deterministic so that Spark doesn't scan every text again to filter out empty results.
+    of = F.arrow_udf(scan, "array<struct<licence:string,dice:double,places:int>>").asNondeterministic()
     kept = docs.drop("licences")
     return kept.select(*kept.columns, of(F.col("text")).alias("licences"))
 
