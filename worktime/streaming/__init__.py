@@ -1,10 +1,8 @@
 """Structured Streaming versions of the attendance figures.
 
-The log arrives as files in a landing folder, read in arrival order.  Spark's
-streaming aggregations keep the running state (first and last sample per
-user-day, per-instant activity counts, per-window activity) in the query's
-checkpoint; each micro-batch then upserts the changed keys into a keyed
-Parquet table with :class:`worktime.streaming.keyed.KeyedTable`.  Rows that
-arrive days late update their keys like any other row, because no watermark
-drops them.
+The log arrives as files in a landing folder, read in arrival order.  Each
+micro-batch adds its partial figures to a keyed Parquet table
+(:class:`worktime.streaming.keyed.KeyedTable`), which brings them together when
+it is read.  Rows that arrive days late update their keys like any other row,
+because no watermark drops them.
 """

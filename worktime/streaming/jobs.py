@@ -1,10 +1,14 @@
-"""Streaming attendance jobs: each starts a query and reads back its keyed result table.
+"""Streaming attendance jobs: each starts a query and reads back its result table.
 
 Every ``start_*`` function takes a streaming log frame (see :func:`log_stream`),
 a folder the job owns for its tables, a checkpoint folder and the trigger,
 and returns the running :class:`StreamingQuery`.  The matching ``read_*``
 function returns the current result.  Stopping a query and starting it again
 with the same folders resumes where it stopped.
+
+A micro-batch is reduced to partial figures (first and last samples, counts) and
+added to a :class:`KeyedTable`.  The tables are the only memory: rows may arrive
+any time late, and no streaming state grows with the log.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from worktime.config import Params
 from worktime.functions import active_flag, calendar_date, shift_start_at, whole_seconds
 from worktime.operators.attendance import FACT_COLUMNS, attendance_from_instants
 from worktime.operators.idle import idle_hundredths, stretches
-from worktime.streaming.keyed import KeyedTable, date_bucket, rows_for_keys, user_bucket
+from worktime.streaming.keyed import BATCH, KeyedTable
 
 LOG_SCHEMA = T.StructType([
     T.StructField("datetime", T.TimestampNTZType()),
@@ -29,6 +33,7 @@ LOG_SCHEMA = T.StructType([
 ])
 
 DEFAULTS = Params()
+USER_DAY = ("username", "work_date")
 
 
 def log_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -40,53 +45,22 @@ def log_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> Da
     )
 
 
-def _persisted(handler):
-    """Run ``handler`` on a cached micro-batch: it reads the batch several times,
-    and each read would otherwise re-run the stateful aggregation."""
-
-    def run(batch: DataFrame, batch_id: int):
-        cached = batch.persist()
-        try:
-            handler(cached, batch_id)
-        finally:
-            cached.unpersist()
-
-    return run
-
-
-def _start(df: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True):
-    writer = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(_persisted(handler))
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-    )
+def _start(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True):
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields])
-
-
-def _date_table(spark, root, name, keys, schema, column="work_date") -> KeyedTable:
-    return KeyedTable(spark, f"{root}/{name}", keys, schema, lambda df: date_bucket(F.col(column)),
-                      f"{root}/{name}.staging")
-
-
-def _user_table(spark, root, name, keys, schema) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/{name}", keys, schema, lambda df: user_bucket("username"),
-                      f"{root}/{name}.staging")
-
-
 # ------------------------------------------------------------------ ingest
 
-SAMPLE_KEYS = ["datetime", "username", "keyboard", "mouse", "host"]
+SAMPLE_KEYS = ("datetime", "username", "keyboard", "mouse", "host")
+SAMPLES = (
+    "datetime timestamp_ntz, username string, keyboard double, mouse double, host string, received_at timestamp_ntz"
+)
 
 
 def _samples(spark, root) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/samples", SAMPLE_KEYS, LOG_SCHEMA,
-                      lambda df: date_bucket(F.to_date("datetime")), f"{root}/samples.staging")
+    return KeyedTable(spark, f"{root}/samples", SAMPLE_KEYS, SAMPLES, "datetime", {"received_at": F.min})
 
 
 def start_ingest(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -94,17 +68,12 @@ def start_ingest(stream: DataFrame, root: str, checkpoint: str, available_now: b
 
     Copies (equal on all five sample columns, NULL equal to NULL and NaN to
     NaN) keep the earliest received_at, however the copies are split across
-    batches.  No streaming state is needed: the table itself is the memory,
-    and only the sample dates a batch touches are read.
+    batches.
     """
-    spark = stream.sparkSession
-    table = _samples(spark, root)
+    table = _samples(stream.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int):
-        fresh = batch.groupBy(*SAMPLE_KEYS).agg(F.min("received_at").alias("received_at"))
-        known = rows_for_keys(table, fresh)
-        merged = fresh.unionByName(known).groupBy(*SAMPLE_KEYS).agg(F.min("received_at").alias("received_at"))
-        table.upsert(merged, batch_id)
+        table.write(batch.groupBy(*SAMPLE_KEYS).agg(F.min("received_at").alias("received_at")), batch_id)
 
     return _start(stream, handle, checkpoint, "log_ingest", available_now)
 
@@ -115,259 +84,282 @@ def read_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ login and logout
 
-LOGIN_LOGOUT = _schema(("username", T.StringType()), ("work_date", T.DateType()),
-                       ("login", T.TimestampNTZType()), ("logout", T.TimestampNTZType()))
+LOGIN_LOGOUT = "username string, work_date date, login timestamp_ntz, logout timestamp_ntz"
+
+
+def _login_logout(spark, root) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/login_logout", USER_DAY, LOGIN_LOGOUT, "work_date",
+                      {"login": F.min, "logout": F.max})
 
 
 def start_daily_login_logout(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    """Keep each user-day's first and last sample current in a keyed table."""
-    spark = stream.sparkSession
-    table = _date_table(spark, root, "login_logout", ["username", "work_date"], LOGIN_LOGOUT)
-    days = (
-        stream.where(F.col("datetime").isNotNull())
-        .groupBy("username", calendar_date("datetime").alias("work_date"))
-        .agg(F.min("datetime").alias("login"), F.max("datetime").alias("logout"))
-    )
-    return _start(days, lambda df, i: table.upsert(df, i), checkpoint, "daily_login_logout", available_now)
+    """Keep each user-day's first and last sample current."""
+    table = _login_logout(stream.sparkSession, root)
+
+    def handle(batch: DataFrame, batch_id: int):
+        days = (
+            batch.where(F.col("datetime").isNotNull())
+            .groupBy("username", calendar_date("datetime").alias("work_date"))
+            .agg(F.min("datetime").alias("login"), F.max("datetime").alias("logout"))
+        )
+        table.write(days, batch_id)
+
+    return _start(stream, handle, checkpoint, "daily_login_logout", available_now)
 
 
 def read_daily_login_logout(spark: SparkSession, root: str) -> DataFrame:
-    return _date_table(spark, root, "login_logout", ["username", "work_date"], LOGIN_LOGOUT).read()
+    return _login_logout(spark, root).read()
+
+
+# ---------------------------------------------- first samples and lateness
 
+FIRSTS = "username string, work_date date, login timestamp_ntz"
 
-# ------------------------------------------------------------- late count
 
-FIRSTS = _schema(("username", T.StringType()), ("work_date", T.DateType()), ("login", T.TimestampNTZType()))
-LATE_COUNTS = _schema(("username", T.StringType()), ("late_count", T.LongType()))
+def _first_sample_changes(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's first samples and return, per user-day in it, the first sample now and before.
+
+    Columns: username, work_date, login and earlier_login, which is NULL for a
+    day without earlier batches.  NULL times form a NULL day per user.
+    """
+    firsts = KeyedTable(spark, f"{root}/firsts", USER_DAY, FIRSTS, "work_date", {"login": F.min})
+    days = batch.groupBy("username", calendar_date("datetime").alias("work_date"))
+    firsts.write(days.agg(F.min("datetime").alias("login")), batch_id)
+    touched = firsts.written(batch_id).select(*USER_DAY)
+    before = F.when(F.col(BATCH) < batch_id, F.col("login"))
+    return firsts.versions(touched, batch_id).groupBy(*USER_DAY).agg(
+        F.min("login").alias("login"), F.min(before).alias("earlier_login")
+    )
+
+
+def _is_late(login: str, params: Params):
+    return F.coalesce(F.col(login) > shift_start_at("work_date", params.shift_seconds), F.lit(False))
+
+
+LATE_COUNTS = "username string, work_date date, late_count bigint"
+
+
+def _late_counts(spark, root) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/late_counts", USER_DAY, LATE_COUNTS, "work_date", {"late_count": F.sum})
 
 
 def start_late_count(stream: DataFrame, root: str, checkpoint: str, params: Params = DEFAULTS,
                      available_now: bool = True):
     """Keep each user's count of late user-days current.
 
-    The streaming state holds each user-day's first sample; a late row that
-    is earlier than the stored first one turns the day on time again.  Each
-    batch recounts only the users it touched, from their stored first samples.
-    A user whose times are all NULL appears with a NULL day and a count of 0.
+    A batch adds 1 for a day that becomes late and takes 1 away when an earlier
+    sample turns a late day on time again.  A user whose times are all NULL
+    has a count of 0.
     """
     spark = stream.sparkSession
-    firsts = _user_table(spark, root, "firsts", ["username", "work_date"], FIRSTS)
-    counts = _user_table(spark, root, "late_counts", ["username"], LATE_COUNTS)
-    days = stream.groupBy("username", calendar_date("datetime").alias("work_date")).agg(
-        F.min("datetime").alias("login")
-    )
 
     def handle(batch: DataFrame, batch_id: int):
-        firsts.upsert(batch, batch_id)
-        users = batch.select("username").distinct()
-        stored = rows_for_keys(_user_table(spark, root, "firsts", ["username"], FIRSTS), users)
-        late = F.col("login") > shift_start_at("work_date", params.shift_seconds)
-        counts.upsert(stored.groupBy("username").agg(F.count_if(late).cast("long").alias("late_count")), batch_id)
+        change = _is_late("login", params).cast("long") - _is_late("earlier_login", params).cast("long")
+        days = _first_sample_changes(spark, root, batch, batch_id)
+        _late_counts(spark, root).write(days.select(*USER_DAY, change.alias("late_count")), batch_id)
 
-    return _start(days, handle, checkpoint, "late_count", available_now)
+    return _start(stream, handle, checkpoint, "late_count", available_now)
 
 
 def read_late_count(spark: SparkSession, root: str) -> DataFrame:
-    return _user_table(spark, root, "late_counts", ["username"], LATE_COUNTS).read()
+    return _late_counts(spark, root).read().groupBy("username").agg(F.sum("late_count").alias("late_count"))
 
 
-# -------------------------------------------- per-instant activity counts
+ALERT_EVENTS = (
+    "username string, work_date date, batch_id bigint, event string, login timestamp_ntz, late_seconds bigint"
+)
+
+
+def _alert_events(spark, root) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/alert_events", (*USER_DAY, "batch_id"), ALERT_EVENTS, "work_date")
+
+
+def start_late_alerts(stream: DataFrame, root: str, checkpoint: str, params: Params = DEFAULTS,
+                      available_now: bool = True):
+    """Emit late-arrival alerts as rows, each once.
+
+    An event is ``raised`` when a user-day's first sample is late, ``corrected``
+    when an earlier sample is late as well, and ``withdrawn`` when one is on time.
+    """
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int):
+        timed = batch.where(F.col("datetime").isNotNull())
+        late, was_late = _is_late("login", params), _is_late("earlier_login", params)
+        event = (
+            F.when(late & ~was_late, "raised")
+            .when(late & (F.col("login") < F.col("earlier_login")), "corrected")
+            .when(~late & was_late, "withdrawn")
+        )
+        start = shift_start_at("work_date", params.shift_seconds)
+        events = _first_sample_changes(spark, root, timed, batch_id).select(
+            *USER_DAY, F.lit(batch_id).cast("long").alias("batch_id"), event.alias("event"), "login",
+            (whole_seconds("login") - whole_seconds(start)).cast("long").alias("late_seconds"),
+        )
+        _alert_events(spark, root).write(events.where(F.col("event").isNotNull()), batch_id)
+
+    return _start(stream, handle, checkpoint, "late_alerts", available_now)
+
+
+def read_alert_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert event so far, with the batch that emitted it."""
+    return _alert_events(spark, root).read()
+
+
+def read_late_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The standing alerts: the last event of each user-day, unless it withdrew the alert."""
+    last = F.max_by(F.struct("event", "login", "late_seconds"), "batch_id").alias("last")
+    standing = read_alert_events(spark, root).groupBy(*USER_DAY).agg(last).where(F.col("last.event") != "withdrawn")
+    return standing.select(*USER_DAY, "last.login", "last.late_seconds")
 
-INSTANTS = _schema(("username", T.StringType()), ("work_date", T.DateType()), ("datetime", T.TimestampNTZType()),
-                   ("active_n", T.LongType()), ("inactive_n", T.LongType()))
 
+# -------------------------------------------- per-instant activity counts
 
-def _instants_table(spark, root) -> KeyedTable:
-    return _date_table(spark, root, "instants", ["username", "work_date", "datetime"], INSTANTS)
+INSTANTS = (
+    "username string, work_date date, datetime timestamp_ntz, active_n bigint, inactive_n bigint"
+)
 
 
 def _start_on_instants(stream: DataFrame, root: str, checkpoint: str, name: str, on_days, available_now: bool):
     """Maintain per-instant activity counts and hand each batch's touched user-days to ``on_days``.
 
-    ``on_days(instants, batch_id)`` receives every stored instant of the
-    user-days the batch touched (NULL-time rows form a NULL day per user).
+    ``on_days(instants, touched, batch_id)`` receives every stored instant of the
+    user-days the batch touched (NULL-time rows form a NULL day per user) and
+    those user-days.
     """
-    spark = stream.sparkSession
-    instants = _instants_table(spark, root)
+    instants = KeyedTable(stream.sparkSession, f"{root}/instants", (*USER_DAY, "datetime"), INSTANTS, "work_date",
+                          {"active_n": F.sum, "inactive_n": F.sum})
     flag = active_flag()
-    counts = stream.groupBy("username", calendar_date("datetime").alias("work_date"), "datetime").agg(
-        F.sum(flag).cast("long").alias("active_n"), F.sum(1 - flag).cast("long").alias("inactive_n")
-    )
 
     def handle(batch: DataFrame, batch_id: int):
-        instants.upsert(batch, batch_id)
-        touched = batch.select("username", "work_date").distinct()
-        day_view = _date_table(spark, root, "instants", ["username", "work_date"], INSTANTS)
-        on_days(rows_for_keys(day_view, touched).persist(), batch_id)
+        counts = batch.groupBy("username", calendar_date("datetime").alias("work_date"), "datetime").agg(
+            F.sum(flag).cast("long").alias("active_n"), F.sum(1 - flag).cast("long").alias("inactive_n")
+        )
+        instants.write(counts, batch_id)
+        touched = instants.written(batch_id).select(*USER_DAY).distinct()
+        on_days(instants.read_matching(touched, batch_id), touched, batch_id)
 
-    return _start(counts, handle, checkpoint, name, available_now)
+    return _start(stream, handle, checkpoint, name, available_now)
 
 
 # ------------------------------------------------------------- idle hours
 
-DAY_IDLE = _schema(("username", T.StringType()), ("work_date", T.DateType()), ("idle_h", T.LongType()))
-USER_IDLE = _schema(("username", T.StringType()), ("idle_hours", T.DoubleType()))
+DAY_IDLE = "username string, work_date date, idle_h bigint"
+
+
+def _day_idle(spark, root) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/day_idle", USER_DAY, DAY_IDLE, "work_date")
 
 
 def start_idle_hours(stream: DataFrame, root: str, checkpoint: str, params: Params = DEFAULTS,
                      available_now: bool = True):
-    """Keep each user's idle hours current, recomputing only the user-days a batch touched."""
-    spark = stream.sparkSession
-    day_idle = _user_table(spark, root, "day_idle", ["username", "work_date"], DAY_IDLE)
-    user_idle = _user_table(spark, root, "user_idle", ["username"], USER_IDLE)
+    """Keep idle time per user-day current, recomputing only the user-days a batch touched."""
+    table = _day_idle(stream.sparkSession, root)
 
-    def on_days(instants: DataFrame, batch_id: int):
-        timed = instants.where(F.col("datetime").isNotNull())
+    def on_days(instants: DataFrame, touched: DataFrame, batch_id: int):
         qualifies = F.col("samples") >= params.min_idle_samples
-        per_day = stretches(timed).groupBy("username", "work_date").agg(
+        per_day = stretches(instants.where(F.col("datetime").isNotNull())).groupBy(*USER_DAY).agg(
             F.sum(F.when(qualifies, F.col("samples")).otherwise(0)).cast("long").alias("idle_samples")
-        ).select("username", "work_date", idle_hundredths("idle_samples", params.sample_minutes).alias("idle_h"))
-        untimed = instants.where(F.col("datetime").isNull()).select(
-            "username", "work_date", F.lit(0).cast("long").alias("idle_h")
-        ).distinct()
-        day_idle.upsert(per_day.unionByName(untimed), batch_id)
-        users = instants.select("username").distinct()
-        stored = rows_for_keys(_user_table(spark, root, "day_idle", ["username"], DAY_IDLE), users)
-        totals = stored.groupBy("username").agg((F.sum("idle_h") / F.lit(100)).alias("idle_hours"))
-        user_idle.upsert(totals, batch_id)
-        instants.unpersist()
+        ).select(*USER_DAY, idle_hundredths("idle_samples", params.sample_minutes).alias("idle_h"))
+        untimed = touched.where(F.col("work_date").isNull()).withColumn("idle_h", F.lit(0).cast("long"))
+        table.write(per_day.unionByName(untimed), batch_id)
 
     return _start_on_instants(stream, root, checkpoint, "idle_hours", on_days, available_now)
 
 
 def read_idle_hours(spark: SparkSession, root: str) -> DataFrame:
-    return _user_table(spark, root, "user_idle", ["username"], USER_IDLE).read()
+    """Idle hours of every user seen, 0 for one without any time."""
+    return _day_idle(spark, root).read().groupBy("username").agg((F.sum("idle_h") / F.lit(100)).alias("idle_hours"))
 
 
 # -------------------------------------------------------------- idle runs
 
-RUNS = _schema(("username", T.StringType()), ("work_date", T.DateType()), ("run_start", T.TimestampNTZType()),
-               ("run_end", T.TimestampNTZType()), ("samples", T.LongType()))
+RUNS = "username string, work_date date, run_start timestamp_ntz, run_end timestamp_ntz, samples bigint"
+
+
+def _runs(spark, root) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/runs", USER_DAY, RUNS, "work_date")
 
 
 def start_idle_runs(stream: DataFrame, root: str, checkpoint: str, params: Params = DEFAULTS,
                     available_now: bool = True):
     """Keep the idle runs of every user-day current; a touched day's runs are replaced as a whole."""
-    spark = stream.sparkSession
-    runs = _date_table(spark, root, "runs", ["username", "work_date"], RUNS)
+    table = _runs(stream.sparkSession, root)
 
-    def on_days(instants: DataFrame, batch_id: int):
-        timed = instants.where(F.col("datetime").isNotNull())
-        found = stretches(timed).where(F.col("samples") >= params.min_idle_samples).select(
-            "username", "work_date", "run_start", "run_end", F.col("samples").cast("long").alias("samples")
-        )
-        runs.upsert(found, batch_id, replaced_keys=timed.select("username", "work_date"))
-        instants.unpersist()
+    def on_days(instants: DataFrame, touched: DataFrame, batch_id: int):
+        found = stretches(instants.where(F.col("datetime").isNotNull())).where(
+            F.col("samples") >= params.min_idle_samples
+        ).withColumn("samples", F.col("samples").cast("long"))
+        table.write(found, batch_id, replaced_keys=touched)
 
     return _start_on_instants(stream, root, checkpoint, "idle_runs", on_days, available_now)
 
 
 def read_idle_runs(spark: SparkSession, root: str) -> DataFrame:
-    return _date_table(spark, root, "runs", ["username", "work_date"], RUNS).read()
+    return _runs(spark, root).read()
 
 
 # ----------------------------------------------------- attendance upsert
 
-ATTENDANCE = _schema(
-    ("username", T.StringType()), ("work_date", T.DateType()), ("login", T.TimestampNTZType()),
-    ("logout", T.TimestampNTZType()), ("work_seconds", T.LongType()), ("is_late", T.BooleanType()),
-    ("late_seconds", T.LongType()), ("samples", T.LongType()), ("active_samples", T.LongType()),
-    ("idle_samples", T.LongType()),
+ATTENDANCE = (
+    "username string, work_date date, login timestamp_ntz, logout timestamp_ntz, work_seconds bigint, "
+    "is_late boolean, late_seconds bigint, samples bigint, active_samples bigint, idle_samples bigint"
 )
 
 
+def _attendance(spark, root) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/attendance", USER_DAY, ATTENDANCE, "work_date")
+
+
 def start_attendance_upsert(stream: DataFrame, root: str, checkpoint: str, params: Params = DEFAULTS,
                             available_now: bool = True):
     """Upsert the daily attendance facts of every user-day a batch touches."""
-    spark = stream.sparkSession
-    table = _date_table(spark, root, "attendance", ["username", "work_date"], ATTENDANCE)
+    table = _attendance(stream.sparkSession, root)
 
-    def on_days(instants: DataFrame, batch_id: int):
+    def on_days(instants: DataFrame, touched: DataFrame, batch_id: int):
         timed = instants.where(F.col("datetime").isNotNull())
         facts = attendance_from_instants(timed, params.shift_seconds, params.min_idle_samples)
-        table.upsert(facts.select(*FACT_COLUMNS), batch_id)
-        instants.unpersist()
+        table.write(facts.select(*FACT_COLUMNS), batch_id)
 
     return _start_on_instants(stream, root, checkpoint, "attendance_upsert", on_days, available_now)
 
 
 def read_attendance(spark: SparkSession, root: str) -> DataFrame:
-    return _date_table(spark, root, "attendance", ["username", "work_date"], ATTENDANCE).read()
+    return _attendance(spark, root).read()
 
 
 # ------------------------------------------------------ presence windows
 
-WINDOW_USERS = _schema(("window_start", T.TimestampNTZType()), ("window_end", T.TimestampNTZType()),
-                       ("username", T.StringType()), ("samples", T.LongType()), ("active", T.BooleanType()))
-WINDOWS = _schema(("window_start", T.TimestampNTZType()), ("window_end", T.TimestampNTZType()),
-                  ("samples", T.LongType()), ("active_users", T.LongType()))
+WINDOW_USERS = (
+    "window_start timestamp_ntz, window_end timestamp_ntz, username string, samples bigint, active boolean"
+)
+
+
+def _window_users(spark, root) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/window_users", ("window_start", "window_end", "username"), WINDOW_USERS,
+                      "window_start", {"samples": F.sum, "active": F.max})
 
 
 def start_presence_windows(stream: DataFrame, root: str, checkpoint: str, minutes: int = 5,
                            available_now: bool = True):
-    """Per five-minute window of sample time: samples and distinct active users.
-
-    Streaming aggregation cannot count distinct values, so the state is kept
-    per (window, user); each batch recounts only the windows it touched.
-    """
-    spark = stream.sparkSession
-    per_user = KeyedTable(spark, f"{root}/window_users", ["window_start", "username"], WINDOW_USERS,
-                          lambda df: date_bucket(F.to_date("window_start")), f"{root}/window_users.staging")
-    per_window = KeyedTable(spark, f"{root}/windows", ["window_start"], WINDOWS,
-                            lambda df: date_bucket(F.to_date("window_start")), f"{root}/windows.staging")
+    """Keep samples and activity per user and five-minute window of sample time current."""
+    table = _window_users(stream.sparkSession, root)
     w = F.window("datetime", f"{int(minutes)} minutes")
-    cells = (
-        stream.where(F.col("datetime").isNotNull())
-        .groupBy(w.start.alias("window_start"), w.end.alias("window_end"), "username")
-        .agg(F.count(F.lit(1)).cast("long").alias("samples"), F.max(active_flag() == 1).alias("active"))
-    )
 
     def handle(batch: DataFrame, batch_id: int):
-        per_user.upsert(batch, batch_id)
-        window_view = KeyedTable(spark, per_user.path, ["window_start"], WINDOW_USERS, per_user.bucket,
-                                 per_user.staging_root)
-        stored = rows_for_keys(window_view, batch.select("window_start"))
-        totals = stored.groupBy("window_start", "window_end").agg(
-            F.sum("samples").cast("long").alias("samples"),
-            F.count_if(F.col("active") & F.col("username").isNotNull()).cast("long").alias("active_users"),
+        cells = (
+            batch.where(F.col("datetime").isNotNull())
+            .groupBy(w.start.alias("window_start"), w.end.alias("window_end"), "username")
+            .agg(F.count(F.lit(1)).alias("samples"), F.max(active_flag() == 1).alias("active"))
         )
-        per_window.upsert(totals, batch_id)
+        table.write(cells, batch_id)
 
-    return _start(cells, handle, checkpoint, "presence_windows", available_now)
+    return _start(stream, handle, checkpoint, "presence_windows", available_now)
 
 
 def read_presence_windows(spark: SparkSession, root: str) -> DataFrame:
-    return KeyedTable(spark, f"{root}/windows", ["window_start"], WINDOWS,
-                      lambda df: date_bucket(F.to_date("window_start")), f"{root}/windows.staging").read()
-
-
-# ---------------------------------------------------------- late alerts
-
-ALERTS = _schema(("username", T.StringType()), ("work_date", T.DateType()), ("login", T.TimestampNTZType()),
-                 ("late_seconds", T.LongType()))
-
-
-def start_late_alerts(stream: DataFrame, root: str, checkpoint: str, params: Params = DEFAULTS,
-                      available_now: bool = True):
-    """Keep the standing late-arrival alerts: raised when a user-day's first sample is late,
-    withdrawn when an earlier sample of that day arrives."""
-    spark = stream.sparkSession
-    alerts = _date_table(spark, root, "alerts", ["username", "work_date"], ALERTS)
-    firsts = (
-        stream.where(F.col("datetime").isNotNull())
-        .groupBy("username", calendar_date("datetime").alias("work_date"))
-        .agg(F.min("datetime").alias("login"))
+    """Samples and distinct active users per window."""
+    return _window_users(spark, root).read().groupBy("window_start", "window_end").agg(
+        F.sum("samples").alias("samples"),
+        F.count_if(F.col("active") & F.col("username").isNotNull()).alias("active_users"),
     )
-
-    def handle(batch: DataFrame, batch_id: int):
-        start = shift_start_at("work_date", params.shift_seconds)
-        late = batch.where(F.col("login") > start).select(
-            "username", "work_date", "login", (whole_seconds("login") - whole_seconds(start)).cast("long").alias("late_seconds")
-        )
-        alerts.upsert(late, batch_id, replaced_keys=batch.select("username", "work_date"))
-
-    return _start(firsts, handle, checkpoint, "late_alerts", available_now)
-
-
-def read_late_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return _date_table(spark, root, "alerts", ["username", "work_date"], ALERTS).read()

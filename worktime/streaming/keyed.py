@@ -1,143 +1,143 @@
-"""A keyed Parquet table that micro-batches upsert into.
-
-Rows carry a bucket column that the table is partitioned by (a date, or a
-hash bucket of the user).  An upsert reads only the buckets the batch touches
-(partition pruning), replaces the rows of the batch's keys, and rewrites just
-those buckets by dynamic partition overwrite.  The new buckets are staged in
-a folder of their own first, because a job cannot overwrite the files it
-reads.  Every upsert is a deterministic replace, so replaying a micro-batch
-after a restart leaves the table unchanged.
-
-A key whose new value is "nothing" (a withdrawn alert, a day without idle
-runs) is stored as one marker row with ``_present = false`` so its bucket is
-still rewritten; :meth:`KeyedTable.read` leaves markers out.
+"""A keyed Parquet table that a stream adds to, one folder per micro-batch.
+
+A micro-batch writes only its own rows, into a new folder named by its batch
+id.  No stored file is ever changed or removed, so a job that dies at any moment
+loses nothing: a folder counts once its write is complete, and a replayed batch
+is written again only if its folder is not.  Readers bring the versions of a
+key together, either by aggregates (``combine``) or by taking the newest batch
+that wrote the key.
+
+So that reads stay cheap, every ``merge_every`` batches are merged into one
+folder, every ``merge_every`` of those into a larger one, and so on; each row is
+rewritten a logarithmic number of times.  Merged folders replace their parts
+for readers.  The parts stay on disk until an operator removes them.
+
+One table belongs to one stream checkpoint, whose batch ids it uses.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "_bucket"
+BATCH = "_batch"
 PRESENT = "_present"
 
 
-def user_bucket(username: Column | str = "username", buckets: int = 64) -> Column:
-    """A stable hash bucket of the user name (NULL names share a bucket)."""
-    c = F.col(username) if isinstance(username, str) else username
-    return F.pmod(F.xxhash64(c), F.lit(int(buckets))).cast("int")
-
-
-def date_bucket(work_date: Column | str = "work_date") -> Column:
-    """The date as text, with one bucket for a NULL date."""
-    c = F.col(work_date) if isinstance(work_date, str) else work_date
-    return F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit("none"))
-
-
-@dataclass
+@dataclass(frozen=True)
 class KeyedTable:
-    """Parquet table at ``path`` keyed by ``keys`` with value columns of ``schema``.
+    """Table at ``path`` with the columns of ``schema`` (as DDL), keyed by ``keys``.
 
-    ``bucket`` maps a row to its partition; ``staging_root`` is a folder the
-    table owns for staged rewrites.  Rewritten buckets are clustered before
-    writing so each becomes ``files_per_bucket`` files (raise it for buckets
-    larger than one task should write), instead of one file per task and
-    bucket, which would multiply files with every batch.
+    With ``combine`` (an aggregate for every column that is no key), versions
+    of a key add up.  Without it the newest batch replaces all rows of the keys
+    it wrote, and a key may have several rows.  Files are sorted by the date or
+    time column ``sorted_by``, so reading some days skips the rest.
     """
 
     spark: SparkSession
     path: str
-    keys: list[str]
-    schema: T.StructType
-    bucket: callable
-    staging_root: str
-    files_per_bucket: int = 1
-
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [
-            T.StructField(PRESENT, T.BooleanType()), T.StructField(BUCKET, T.StringType())
-        ])
-
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e).lower():
-                return None
-            raise
+    keys: tuple[str, ...]
+    schema: str
+    sorted_by: str
+    combine: dict[str, Callable[[str], Column]] | None = None
+    merge_every: int = 8
+
+    @property
+    def columns(self) -> list[str]:
+        return T.StructType.fromDDL(self.schema).names
+
+    def _folders(self, first: int = 0, last: int | None = None) -> list[str]:
+        """Complete folders that hold each batch from ``first`` to ``last`` once, the largest ones there are."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        root = hadoop.Path(self.path)
+        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = []
+        for entry in files.listStatus(root) if files.exists(root) else []:
+            a, b, _ = entry.getPath().getName().split("-")
+            inside = int(a) >= first and (last is None or int(b) <= last)
+            if inside and files.exists(hadoop.Path(entry.getPath(), "_SUCCESS")):
+                found.append((int(a), -int(b), entry.getPath().toString()))
+        chosen, done = [], first - 1
+        for a, b, folder in sorted(found):
+            if a > done:
+                chosen.append(folder)
+                done = -b
+        return chosen
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        stored = f"{self.schema}, {PRESENT} boolean, {BATCH} bigint"
+        return self.spark.read.schema(stored).parquet(*folders) if folders else self.spark.createDataFrame([], stored)
+
+    def _save(self, rows: DataFrame, first: int, last: int) -> None:
+        rows.sortWithinPartitions(self.sorted_by).write.parquet(f"{self.path}/{first}-{last}-{uuid.uuid4().hex}")
+
+    def _settled(self, versions: DataFrame) -> DataFrame:
+        """One version of each key, markers of emptied keys included."""
+        if self.combine:
+            values = [how(c).alias(c) for c, how in self.combine.items()]
+            return versions.groupBy(*self.keys).agg(*values, F.max(PRESENT).alias(PRESENT), F.max(BATCH).alias(BATCH))
+        newest = F.max(BATCH).over(Window.partitionBy(*self.keys))
+        return versions.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest")
+
+    def _present(self, settled: DataFrame) -> DataFrame:
+        return settled.where(F.col(PRESENT)).select(*self.columns)
+
+    def write(self, rows: DataFrame, batch_id: int, replaced_keys: DataFrame | None = None) -> None:
+        """Store a batch's ``rows``; a batch that is already stored stays as it is.
+
+        Keys in ``replaced_keys`` without any row in ``rows`` end up empty.
+        """
+        if not self._folders(batch_id, batch_id):
+            rows = rows.select(*self.columns, F.lit(True).alias(PRESENT))
+            if replaced_keys is not None:
+                emptied = _matching(replaced_keys.select(*self.keys).distinct(), rows.select(*self.keys), "left_anti")
+                rows = rows.unionByName(emptied.withColumn(PRESENT, F.lit(False)), allowMissingColumns=True)
+            self._save(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id, batch_id)
+        self._merge(batch_id)
+
+    def _merge(self, last: int) -> None:
+        """Merge the batches up to ``last`` into one folder where a span of them ends."""
+        span = 1
+        while (last + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        first = last + 1 - span
+        parts = self._folders(first, last)
+        if len(parts) > 1:
+            self._save(self._settled(self._load(parts)).select(*self.columns, PRESENT, BATCH), first, last)
 
     def read(self) -> DataFrame:
-        """The current rows (markers removed)."""
-        stored = self._stored()
-        cols = [f.name for f in self.schema.fields]
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        return stored.where(F.col(PRESENT)).select(*cols)
-
-    def read_buckets(self, buckets: list[str]) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], self._stored_schema())
-        return stored.where(F.col(BUCKET).isin(buckets))
-
-    def _renamed_keys(self, df: DataFrame, prefix: str) -> DataFrame:
-        return df.select(*[F.col(k).alias(prefix + k) for k in self.keys]).distinct()
-
-    def _matches(self, df: DataFrame, prefix: str) -> Column:
-        return reduce(lambda a, b: a & b, [df[k].eqNullSafe(F.col(prefix + k)) for k in self.keys])
-
-    def upsert(self, rows: DataFrame, batch_id: int, replaced_keys: DataFrame | None = None) -> None:
-        """Replace every stored row of the touched keys with ``rows``.
-
-        ``rows`` has the table's columns; several rows per key are allowed.
-        Keys listed in ``replaced_keys`` but absent from ``rows`` end up
-        empty (a marker row).  ``replaced_keys`` defaults to the keys of ``rows``.
+        """The current rows."""
+        return self._present(self._settled(self._load(self._folders())))
+
+    def written(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored, for use while that batch is handled."""
+        return self._batch(batch_id).where(F.col(PRESENT)).select(*self.columns)
+
+    def _batch(self, batch_id: int) -> DataFrame:
+        return self._load(self._folders(batch_id, batch_id))
+
+    def versions(self, wanted: DataFrame, batch_id: int) -> DataFrame:
+        """All stored versions, up to a batch, of rows that match ``wanted`` in its columns (``sorted_by`` among them).
+
+        Rows of the batch itself have its id in ``_batch``, all others a smaller one.
         """
-        cols = [f.name for f in self.schema.fields]
-        rows = rows.select(*cols)
-        keys = (replaced_keys if replaced_keys is not None else rows).select(*self.keys).distinct()
-        keys = keys.withColumn(BUCKET, self.bucket(keys).cast("string")).persist()
-        try:
-            touched = [r[0] for r in keys.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            new_rows = rows.withColumn(PRESENT, F.lit(True)).withColumn(BUCKET, self.bucket(rows).cast("string"))
-            markers = keys.join(self._renamed_keys(new_rows, "_n_"), self._matches(keys, "_n_"), "left_anti")
-            markers = markers.select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in self.keys else F.col(f.name)
-                  for f in self.schema.fields],
-                F.lit(False).alias(PRESENT),
-                F.col(BUCKET),
-            )
-            old = self.read_buckets(touched)
-            kept = old.join(self._renamed_keys(keys, "_k_"), self._matches(old, "_k_"), "left_anti")
-            merged = kept.select(*cols, PRESENT, BUCKET).unionByName(
-                new_rows.select(*cols, PRESENT, BUCKET)
-            ).unionByName(markers)
-            staging = f"{self.staging_root}/batch={int(batch_id)}"
-            spread = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(int(self.files_per_bucket)))
-            merged = merged.repartition(F.col(BUCKET), spread)
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-            staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(self.path)
-            )
-        finally:
-            keys.unpersist()
-
-
-def rows_for_keys(table: KeyedTable, keys: DataFrame) -> DataFrame:
-    """Stored present rows of the given keys, reading only their buckets."""
-    keys = keys.select(*table.keys).distinct()
-    touched = [r[0] for r in keys.select(table.bucket(keys).cast("string")).distinct().collect()]
-    old = table.read_buckets(touched).where(F.col(PRESENT))
-    renamed = keys.select(*[F.col(k).alias("_q_" + k) for k in table.keys])
-    match = reduce(lambda a, b: a & b, [old[k].eqNullSafe(F.col("_q_" + k)) for k in table.keys])
-    return old.join(renamed, match, "left_semi").select(*[f.name for f in table.schema.fields])
+        low, high = wanted.agg(F.min(self.sorted_by), F.max(self.sorted_by)).first()
+        stored = self._load(self._folders(0, batch_id - 1) + self._folders(batch_id, batch_id))
+        days = F.col(self.sorted_by)
+        return _matching(stored.where(days.between(F.lit(low), F.lit(high)) | days.isNull()), wanted, "left_semi")
+
+    def read_matching(self, wanted: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that match ``wanted`` in its columns, as they are after a batch."""
+        return self._present(self._settled(self.versions(wanted, batch_id)))
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on the columns of ``keys``, NULL equal to NULL."""
+    renamed = keys.select(*[F.col(k).alias("_k_" + k) for k in keys.columns]).distinct()
+    return rows.join(renamed, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col("_k_" + k)) for k in keys.columns]), how)
