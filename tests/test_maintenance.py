@@ -1,8 +1,12 @@
 """Incremental maintenance, restatements and learned views."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.compare import assert_same, duck
+from worktime.operators import incremental
+from worktime.operators.attendance import daily_attendance
 from worktime.plans import maintenance, models
 
 CASES = [
@@ -22,6 +26,18 @@ def test_matches_sql_at_small_scale(spark, small_dir, name, query, sql):
     assert_same(query(spark, small_dir), sql, small_dir)
 
 
+def test_backfill_removes_a_date_without_rows_and_can_be_repeated(spark, tmp_path):
+    def log(*days):
+        rows = [(datetime(2026, 3, d, 8), "ann", 1.0, 0.0) for d in days]
+        return spark.createDataFrame(rows, "datetime timestamp_ntz, username string, keyboard double, mouse double")
+
+    table = str(tmp_path / "daily")
+    incremental.write_daily_table(daily_attendance(log(1, 2, 3, 4)), table)
+    for _ in range(2):
+        incremental.backfill(spark, log(3, 5), table, "2026-03-02", "2026-03-03", 9 * 3600, 6)
+        assert sorted(r.work_date.day for r in incremental.read_daily_table(spark, table).collect()) == [1, 3, 4]
+
+
 def _auc(pairs):
     """Area under the ROC curve from (score, label) pairs, ties counted half."""
     pos = [s for s, y in pairs if y]

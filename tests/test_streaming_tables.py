@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from worktime.streaming import jobs
-from worktime.streaming.keyed import KeyedTable
+from worktime.sources.keyed import KeyedTable
 
 SCHEMA = "who string, day date, n bigint"
 DAY = date(2026, 3, 2)

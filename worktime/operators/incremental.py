@@ -1,18 +1,23 @@
-"""Keeping a stored daily attendance table current as rows arrive late.
+"""Keeping stored daily attendance current as rows arrive late.
 
-The table is Parquet partitioned by ``work_date``.  Updates rewrite only the
-dates they touch with dynamic partition overwrite, and every rewrite is staged
-first in a folder of its own, so the table is never read and overwritten by
-the same job and a failed run leaves the previous partitions in place.
+There are two tables for two ways to maintain them.  The dated table is
+partitioned by ``work_date``, and a backfill recomputes and replaces whole dates.
+The keyed table takes increments: each writes only the user-days it touched.
+Both steps depend on the log alone, so one that was interrupted is simply run again.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worktime.functions import calendar_date
-from worktime.operators.attendance import FACT_COLUMNS, daily_attendance
+from worktime.operators.attendance import FACT_COLUMNS, attendance_from_instants, daily_attendance
+from worktime.operators.daily import KEY
+from worktime.operators.idle import instant_counts
+from worktime.sources.keyed import KeyedTable, matching
 
 FACT_SCHEMA = (
     "username string, login timestamp_ntz, logout timestamp_ntz, work_seconds bigint, is_late boolean, "
@@ -20,32 +25,22 @@ FACT_SCHEMA = (
 )
 
 
+def _by_date(facts: DataFrame):
+    """A writer of one folder per date; Spark splits large dates over tasks and gathers small ones."""
+    return facts.hint("rebalance", "work_date").write.partitionBy("work_date")
+
+
 def write_daily_table(facts: DataFrame, table_path: str) -> None:
     """Store daily facts as a new table partitioned by work_date."""
-    facts.write.mode("errorifexists").partitionBy("work_date").parquet(table_path)
+    _by_date(facts).parquet(table_path)
 
 
 def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(table_path).select(*FACT_COLUMNS)
-
-
-def replace_partitions(spark: SparkSession, rows: DataFrame, table_path: str, staging_path: str) -> None:
-    """Overwrite exactly the work_date partitions present in ``rows``.
-
-    ``rows`` may be derived from the table itself; it is written to
-    ``staging_path`` first and copied from there.
-    """
-    rows.write.mode("errorifexists").partitionBy("work_date").parquet(staging_path)
-    staged = read_daily_table(spark, staging_path)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("work_date")
-        .parquet(table_path)
-    )
+    """The dated table's facts, without the rows that mark backfilled dates."""
+    return spark.read.schema(FACT_SCHEMA).parquet(table_path).where("samples > 0").select(*FACT_COLUMNS)
 
 
-def on_dates(log: DataFrame, first: str, last: str) -> DataFrame:
+def on_dates(log: DataFrame, first: str | date, last: str | date) -> DataFrame:
     """Log rows whose calendar date lies in [first, last], as a range on datetime so it reaches the scan."""
     lo = F.lit(first).cast("date").cast("timestamp_ntz")
     hi = F.date_add(F.lit(last).cast("date"), 1).cast("timestamp_ntz")
@@ -53,44 +48,43 @@ def on_dates(log: DataFrame, first: str, last: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, log: DataFrame, table_path: str, first: str, last: str,
-             staging_path: str, shift_seconds: int, min_idle_samples: int) -> None:
+             shift_seconds: int, min_idle_samples: int) -> None:
     """Recompute daily attendance for dates in [first, last] from ``log`` and replace those dates.
 
-    Dates in the range that the recomputation does not produce keep their
-    stored partition; give ``log`` every row of the range.
+    Every date of the range gets a marker row without samples, so a date that
+    has no user-days any more is replaced as well.
     """
     fresh = daily_attendance(on_dates(log, first, last), shift_seconds, min_idle_samples)
-    replace_partitions(spark, fresh, table_path, staging_path)
+    days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    markers = spark.range(1).select(F.explode(days).alias("work_date"), F.lit(0).cast("long").alias("samples"))
+    (
+        _by_date(fresh.unionByName(markers, allowMissingColumns=True))
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(table_path)
+    )
 
 
-def merge_increment(spark: SparkSession, table_path: str, log: DataFrame, increment: DataFrame,
-                    staging_path: str, shift_seconds: int, min_idle_samples: int) -> None:
-    """Merge newly received rows into the stored table.
+def keyed_attendance(spark: SparkSession, table_path: str) -> KeyedTable:
+    """The table of daily facts that increments are merged into."""
+    return KeyedTable(spark, table_path, tuple(KEY), FACT_SCHEMA, "work_date")
 
-    Only user-days with increment rows are recomputed, from all of their rows
-    in ``log``; new user-days are inserted and other user-days on the touched
-    dates are carried over unchanged.
-    """
-    touched = (
-        increment.where(F.col("datetime").isNotNull())
-        .select("username", calendar_date("datetime").alias("work_date"))
-        .distinct()
-    )
-    keys = touched.withColumnRenamed("username", "t_user").withColumnRenamed("work_date", "t_date")
 
-    def same_key(df):
-        return df["username"].eqNullSafe(F.col("t_user")) & (df["work_date"] == F.col("t_date"))
+def merge_increment(table: KeyedTable, log: DataFrame, increment: DataFrame, load_id: int,
+                    shift_seconds: int, min_idle_samples: int) -> None:
+    """Merge newly received rows into the stored table as load ``load_id``.
 
-    rows = log.where(F.col("datetime").isNotNull()).withColumn("work_date", calendar_date("datetime"))
-    affected = rows.join(keys, same_key(rows), "left_semi").drop("work_date")
-    recomputed = daily_attendance(affected, shift_seconds, min_idle_samples)
-    stored = read_daily_table(spark, table_path)
-    dates = touched.select(F.col("work_date").alias("d")).distinct()
-    kept = (
-        stored.join(dates, stored["work_date"] == F.col("d"), "left_semi")
-        .join(keys, same_key(stored), "left_anti")
-    )
-    replace_partitions(spark, kept.unionByName(recomputed), table_path, staging_path)
+    Only user-days with increment rows are recomputed, from all of their rows
+    in ``log``, of which only the increment's range of dates is read.
+    """
+    days = increment.where(F.col("datetime").isNotNull()).select("username", calendar_date("datetime").alias("work_date"))
+    touched = days.distinct().persist()
+    try:
+        first, last = touched.agg(F.min("work_date"), F.max("work_date")).first()
+        affected = matching(instant_counts(on_dates(log, first, last)), touched, "left_semi")
+        table.write(attendance_from_instants(affected, shift_seconds, min_idle_samples), load_id)
+    finally:
+        touched.unpersist()
 
 
 def restated_days(log: DataFrame, grace_days: int = 2) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from worktime.config import Params
 from worktime.operators import incremental
-from worktime.operators.attendance import daily_attendance
+from worktime.operators.attendance import FACT_COLUMNS, daily_attendance
 from worktime.plans._inputs import activity_log
 from worktime.plans.daily import DAILY_ATTENDANCE_SQL
 from worktime.sources.workspace import new_run_dir
@@ -45,13 +45,11 @@ def backfill_daily_attendance(spark: SparkSession, data_dir: str, params: Params
                               last: str = BACKFILL_LAST) -> DataFrame:
     """Store attendance from rows received before ``cut``, then backfill [first, last] from all rows."""
     log = activity_log(spark, data_dir, extra=("received_at",))
-    root = new_run_dir(spark, "backfill")
-    table = f"{root}/daily_attendance"
+    table = new_run_dir(spark, "backfill")
     incremental.write_daily_table(
         daily_attendance(_received_before(log, cut), params.shift_seconds, params.min_idle_samples), table
     )
-    incremental.backfill(spark, log, table, first, last, f"{root}/staging",
-                         params.shift_seconds, params.min_idle_samples)
+    incremental.backfill(spark, log, table, first, last, params.shift_seconds, params.min_idle_samples)
     return incremental.read_daily_table(spark, table)
 
 
@@ -71,15 +69,11 @@ def incremental_daily_merge(spark: SparkSession, data_dir: str, params: Params =
                             cut: str = RECEIVED_CUT) -> DataFrame:
     """Store attendance from rows received before ``cut`` and merge the rest in."""
     log = activity_log(spark, data_dir, extra=("received_at",))
-    root = new_run_dir(spark, "merge")
-    table = f"{root}/daily_attendance"
-    incremental.write_daily_table(
-        daily_attendance(_received_before(log, cut), params.shift_seconds, params.min_idle_samples), table
-    )
+    table = incremental.keyed_attendance(spark, new_run_dir(spark, "merge"))
+    table.write(daily_attendance(_received_before(log, cut), params.shift_seconds, params.min_idle_samples), 0)
     increment = log.where(~(F.col("received_at") < F.lit(cut).cast("timestamp_ntz")))
-    incremental.merge_increment(spark, table, log, increment, f"{root}/staging",
-                                params.shift_seconds, params.min_idle_samples)
-    return incremental.read_daily_table(spark, table)
+    incremental.merge_increment(table, log, increment, 1, params.shift_seconds, params.min_idle_samples)
+    return table.read().select(*FACT_COLUMNS)
 
 
 INCREMENTAL_DAILY_MERGE_SQL = DAILY_ATTENDANCE_SQL

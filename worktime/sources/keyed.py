@@ -1,6 +1,6 @@
-"""A keyed Parquet table that a stream adds to, one folder per micro-batch.
+"""A keyed Parquet table that batches are merged into, one folder per batch.
 
-A micro-batch writes only its own rows, into a new folder named by its batch
+A batch (a load, or a stream's micro-batch) writes only its own rows, into a new folder named by its batch
 id.  No stored file is ever changed or removed, so a job that dies at any moment
 loses nothing: a folder counts once its write is complete, and a replayed batch
 is written again only if its folder is not.  Readers bring the versions of a
@@ -12,7 +12,7 @@ folder, every ``merge_every`` of those into a larger one, and so on; each row is
 rewritten a logarithmic number of times.  Merged folders replace their parts
 for readers.  The parts stay on disk until an operator removes them.
 
-One table belongs to one stream checkpoint, whose batch ids it uses.
+Batch ids count up from 0.  A stream's table belongs to one checkpoint, whose ids it uses.
 """
 
 from __future__ import annotations
@@ -96,7 +96,7 @@ class KeyedTable:
         if not self._folders(batch_id, batch_id):
             rows = rows.select(*self.columns, F.lit(True).alias(PRESENT))
             if replaced_keys is not None:
-                emptied = _matching(replaced_keys.select(*self.keys).distinct(), rows.select(*self.keys), "left_anti")
+                emptied = matching(replaced_keys.select(*self.keys).distinct(), rows.select(*self.keys), "left_anti")
                 rows = rows.unionByName(emptied.withColumn(PRESENT, F.lit(False)), allowMissingColumns=True)
             self._save(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id, batch_id)
         self._merge(batch_id)
@@ -130,14 +130,14 @@ class KeyedTable:
         low, high = wanted.agg(F.min(self.sorted_by), F.max(self.sorted_by)).first()
         stored = self._load(self._folders(0, batch_id - 1) + self._folders(batch_id, batch_id))
         days = F.col(self.sorted_by)
-        return _matching(stored.where(days.between(F.lit(low), F.lit(high)) | days.isNull()), wanted, "left_semi")
+        return matching(stored.where(days.between(F.lit(low), F.lit(high)) | days.isNull()), wanted, "left_semi")
 
-    def read_matching(self, wanted: DataFrame, batch_id: int) -> DataFrame:
+    def readmatching(self, wanted: DataFrame, batch_id: int) -> DataFrame:
         """The rows that match ``wanted`` in its columns, as they are after a batch."""
         return self._present(self._settled(self.versions(wanted, batch_id)))
 
 
-def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on the columns of ``keys``, NULL equal to NULL."""
     renamed = keys.select(*[F.col(k).alias("_k_" + k) for k in keys.columns]).distinct()
     return rows.join(renamed, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col("_k_" + k)) for k in keys.columns]), how)

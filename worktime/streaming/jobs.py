@@ -21,7 +21,7 @@ from worktime.config import Params
 from worktime.functions import active_flag, calendar_date, shift_start_at, whole_seconds
 from worktime.operators.attendance import FACT_COLUMNS, attendance_from_instants
 from worktime.operators.idle import idle_hundredths, stretches
-from worktime.streaming.keyed import BATCH, KeyedTable
+from worktime.sources.keyed import BATCH, KeyedTable
 
 LOG_SCHEMA = T.StructType([
     T.StructField("datetime", T.TimestampNTZType()),
