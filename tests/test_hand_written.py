@@ -81,3 +81,11 @@ def test_weekly_headcount(spark):
         ("x", date(2026, 3, 9), 1, 1, 43200.0),
         (None, date(2026, 3, 2), 1, 0, 25200.0),
     }
+
+
+def test_leave_counts_from_the_given_working_days(spark):
+    rows = [(datetime(2026, 3, d, 8), who, 1.0, 0.0) for who, days in (("a", (2, 3, 4)), ("b", (3,))) for d in days]
+    log = spark.createDataFrame(rows, LOG)
+    for given, expected in ((None, {"a": 0, "b": 2}), (22, {"a": 19, "b": 21})):
+        report = jobs.lateness_report(log, jobs.Params(working_days=given))
+        assert {r["username"]: r["leave_days"] for r in report.collect()} == expected

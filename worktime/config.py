@@ -16,12 +16,14 @@ class Params:
     min_idle_samples: shortest run of inactive samples that counts as idle.
     sample_minutes: minutes one sample stands for.
     days: divisor of the average-hours report (a fixed period length).
+    working_days: days from which leave is counted; None takes the dates in the log.
     """
 
     shift_start: str = "09:00:00"
     min_idle_samples: int = 6
     sample_minutes: int = 5
     days: int = 6
+    working_days: int | None = None
 
     def __post_init__(self):
         shift_seconds(self.shift_start)

@@ -112,6 +112,11 @@ FROM ({_AVERAGE_HOURS})
 # ------------------------------------------------------------------ lateness
 
 
+def _working_days(log: DataFrame, params: Params):
+    """The working-day count that leave is taken from: the caller's, or the distinct dates of the log."""
+    return lateness.working_days(log).scalar() if params.working_days is None else F.lit(params.working_days)
+
+
 def lateness_report(log: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """username, late_count, average_late_hours, leave_days from any canonical log."""
     totals = lateness.late_totals(log, params.shift_seconds)
@@ -119,7 +124,7 @@ def lateness_report(log: DataFrame, params: Params = DEFAULTS) -> DataFrame:
         "username",
         "late_count",
         "average_late_hours",
-        (lateness.working_days(log).scalar() - F.col("attendance_days")).cast("long").alias("leave_days"),
+        (_working_days(log, params) - F.col("attendance_days")).cast("long").alias("leave_days"),
     )
 
 
@@ -211,7 +216,7 @@ def reports_from_figures(figures: DataFrame, log: DataFrame, idle_table: DataFra
 
     total_h = figures.select("username", half_up(F.col("work_seconds") * F.lit(100), 3600).alias("total_h"))
     average = hours.average_hours(total_h, hours.idle_lookup(idle_table), params.days).persist()
-    working = lateness.working_days(log).scalar()
+    working = _working_days(log, params)
     return {
         "late_count": sorted_report(figures.select("username", "late_count"), "late_count", True),
         "average_late_hours": figures.select(
