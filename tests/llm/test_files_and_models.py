@@ -7,9 +7,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from worktime.llm import mixing, passages, token_files, warc
+from worktime.llm.encoding import TextEncoder
 from worktime.llm.queries import tokenizer_file
 from worktime.sources.workspace import new_run_dir
 
@@ -34,6 +36,18 @@ def test_token_files_give_back_every_text(spark):
     assert token_files.token_index(spark, docs.limit(0), tokenizer_file()).count() == 0
 
 
+def test_words_encode_as_in_their_texts():
+    parts = [" ", " ", "  ", "\n", "\n\n", "\t", "\f", "\x1c", "\xa0", "a", "the", "'s", "é", "中", "½", ".", ",", "..", ".,", "12", "<|endoftext|>", "😀", "\0"]
+    plain = Tokenizer.from_file(tokenizer_file())
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    pick = random.Random(5)
+    for _ in range(300):
+        texts = ["".join(pick.choices(parts, k=pick.randint(0, 25))) for _ in range(10)]
+        wanted = [plain.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+        assert encoder.encode(pa.array([*texts, None], pa.string()), 2).to_pylist() == [*wanted, [2]]
+
+
 def test_archives_store_equal_payloads_once(spark):
     page = "<p>é</p>\r\n\r\nWARC/1.1\r\n"
     rows = [(3, "http://a/\r\nX: y", page), (1, "http://b/", page), (1, "http://b/", page), (7, None, None), (8, "u", ""), (5, "v", "other\n"), (None, "w", page)]
