@@ -8,6 +8,8 @@ from worktime.functions.columns import SAMPLE_TIME_PATTERN
 from worktime.operators.hosts import shared_workstation_groups
 from worktime.operators.models import day_shape_features
 from worktime.operators.quality import rejection_reason
+from worktime.operators.applications import application_usage
+from worktime.operators.shifts import work_shifts
 from worktime.operators.stats import approx_daily_active_users, unusual_idle_days
 from worktime.plans import jobs, quality
 from worktime.sources.tables import table_path
@@ -89,3 +91,24 @@ def test_leave_counts_from_the_given_working_days(spark):
     for given, expected in ((None, {"a": 0, "b": 2}), (22, {"a": 19, "b": 21})):
         report = jobs.lateness_report(log, jobs.Params(working_days=given))
         assert {r["username"]: r["leave_days"] for r in report.collect()} == expected
+
+
+def test_shifts_cross_midnight_and_end_at_long_gaps(spark):
+    night = [datetime(2026, 3, 2, 22), datetime(2026, 3, 3, 2), datetime(2026, 3, 3, 2), datetime(2026, 3, 3, 6, 0, 0, 1)]
+    rows = [(t, None, 0.0, 0.0) for t in night] + [(None, "a", 1.0, 1.0)]
+    assert {tuple(r) for r in work_shifts(spark.createDataFrame(rows, LOG)).collect()} == {
+        (None, night[0], night[2], 4 * 3600, 3),
+        (None, night[3], night[3], 0, 1),
+    }
+
+
+def test_application_usage_counts_repeated_rows_once(spark):
+    rows = [
+        ("x", "mail", 1, 0, "a", 2.0), ("x", "mail", 1, 0, "a", 2.0), ("x", "mail", 1, None, None, float("nan")),
+        ("x", None, 2, 0, "b", 1.0), ("x", None, 2, 1, "b", 1.0), ("x", "chat", 1, 5, "a", -1.0), (None, "mail", 3, 0, "c", 1.0),
+    ]
+    columns = "team string, active_app string, session_id long, sample_seq long, user_name string, keyboard double"
+    usage = application_usage(spark.createDataFrame(rows, columns).selectExpr("*", "0D mouse"))
+    assert {tuple(r) for r in usage.collect()} == {
+        ("x", "mail", 2, 10 / 60, 1, 0.5), ("x", None, 2, 10 / 60, 1, 0.5), (None, "mail", 1, 5 / 60, 1, 1.0),
+    }

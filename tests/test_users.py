@@ -4,7 +4,7 @@ import pytest
 
 from tests import landing
 from tests.compare import assert_same
-from worktime.plans import jobs, users
+from worktime.plans import jobs, quality, users
 
 CASES = [
     ("total_work_hours", users.total_work_hours, users.TOTAL_WORK_HOURS_SQL),
@@ -21,6 +21,9 @@ CASES = [
     ("lowest_hours_job", jobs.lowest_hours_job, jobs.LOWEST_HOURS_JOB_SQL),
     ("lateness_job", landing.lateness_job, jobs.LATENESS_JOB_SQL),
     ("publish_report", jobs.publish_report, jobs.PUBLISH_REPORT_SQL),
+    ("work_shifts", users.work_shifts, users.WORK_SHIFTS_SQL),
+    ("leave_days", jobs.leave_days, jobs.LEAVE_DAYS_SQL),
+    ("application_usage", quality.application_usage, quality.APPLICATION_USAGE_SQL),
     ("early_departures", users.early_departures, users.EARLY_DEPARTURES_SQL),
 ]
 

@@ -142,6 +142,18 @@ def lateness_of_export(spark: SparkSession, config: JobConfig) -> DataFrame:
     )
 
 
+def leave_days(spark: SparkSession, data_dir: str, working_days: int = 20) -> DataFrame:
+    """Publish each exported user's days of leave out of ``working_days``; return the published table."""
+    log = export_as_log(activity_export(spark, data_dir))
+    report = lateness_report(log, Params(working_days=working_days)).select("username", "leave_days")
+    target = _publish(report, targets_under(new_run_dir(spark, "leave-days"), "leave_days"))
+    return read_back_table(spark, target.table)
+
+
+LEAVE_DAYS_SQL = f"""
+SELECT username, (20 - count(DISTINCT datetime::DATE))::BIGINT AS leave_days FROM ({_sql.EXPORT_AS_LOG}) GROUP BY ALL
+"""
+
 _EXPORT_DAYS = _sql.user_days("export_log")
 
 LATENESS_JOB_SQL = f"""

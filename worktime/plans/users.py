@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worktime.config import Params, shift_seconds
-from worktime.operators import attendance, daily, hours, lateness, summary
+from worktime.operators import attendance, daily, hours, lateness, shifts, summary
 from worktime.plans import _sql
 from worktime.plans._inputs import activity_log
 
@@ -174,3 +174,19 @@ SELECT username, work_date, logout,
        epoch(work_date + INTERVAL 17 HOUR)::BIGINT - {_sql.whole('logout')} AS early_seconds
 FROM ({_sql.user_days()}) WHERE logout < work_date + INTERVAL 17 HOUR
 """
+
+
+def work_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's shifts, which may cross midnight, so that night work counts as worked."""
+    return shifts.work_shifts(activity_log(spark, data_dir))
+
+
+WORK_SHIFTS_SQL = f"""
+WITH gaps AS (SELECT username, datetime,
+                     datetime > lag(datetime) OVER (PARTITION BY username ORDER BY datetime) + INTERVAL 4 HOUR AS starts
+              FROM activity_log WHERE datetime IS NOT NULL),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY username ORDER BY datetime) AS shift FROM gaps)
+SELECT username, min(datetime) AS shift_start, max(datetime) AS shift_end,
+       {_sql.whole('max(datetime)')} - {_sql.whole('min(datetime)')} AS work_seconds, count(*)::BIGINT AS samples
+FROM numbered GROUP BY username, shift
+"""
