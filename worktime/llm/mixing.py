@@ -32,6 +32,17 @@ def _bucket(place: Column, level: int) -> Column:
     return F.shiftrightunsigned(place, 64 - BUCKET_BITS * (level + 1))
 
 
+def _written(plan: DataFrame) -> DataFrame:
+    """``plan`` (one row per source), written so that its size is known.
+
+    Spark then sends it to all tasks if it is small, and shuffles the documents
+    by source only if not.
+    """
+    path = new_run_dir(plan.sparkSession, "mix")
+    plan.write.parquet(path)
+    return plan.sparkSession.read.parquet(path)
+
+
 def cyclic_weights(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """``sources`` (one row each) with ``weight``, which repeats ``weights`` in code-point order, NULL last."""
     placed = with_position(sources, [F.col("source").asc_nulls_last()])
@@ -67,7 +78,7 @@ def hash_thresholds(places: DataFrame, budgets: DataFrame) -> DataFrame:
     is one histogram per level, and each covers only the bucket in which the
     budget ended a level before, so the later ones read few rows.
     """
-    edge = budgets.select("key", F.col("wanted").alias("left"), F.lit(0).cast("long").alias("bucket"))
+    edge = _written(budgets.select("key", F.col("wanted").alias("left"), F.lit(0).cast("long").alias("bucket")))
     order = Window.partitionBy("key").orderBy("at")
     for level in range(LEVELS):
         rows = places.join(edge, "key")
@@ -81,15 +92,13 @@ def hash_thresholds(places: DataFrame, budgets: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("at", "words", "upto")).alias("end"))
         )
         # Without such a bucket the budget takes everything there is: the threshold moves behind the bucket.
-        edge = (
-            edge.join(ends, "key", "left")
-            .select(
+        edge = _written(
+            edge.join(ends, "key", "left").select(
                 "key",
                 F.when(F.col("end").isNull(), 0.0).otherwise(F.col("left") - F.col("end.upto") + F.col("end.words")).alias("left"),
                 F.coalesce("end.at", F.shiftleft(F.col("bucket") + (1 if level else 1 << BUCKET_BITS), BUCKET_BITS if level else 0)).alias("bucket"),
                 F.coalesce("end.words", F.lit(0)).alias("words"),
             )
-            .checkpoint(eager=True)
         )
     # The last bucket holds one document (or copies of one row): take it if that comes nearer to the budget.
     take = ((F.col("words") > 0) & (2 * F.col("left") >= F.col("words"))).cast("long")
@@ -118,10 +127,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_RE
     budgets = planned.select(
         "key", "source_size", "target", whole.cast("int").alias("whole"), (F.col("target") - whole * F.col("source_size")).alias("wanted")
     )
-    # Written, the plan has a known size: Spark broadcasts it if it is small and shuffles the documents only if not.
-    written = new_run_dir(docs.sparkSession, "mix")
-    hash_thresholds(places, budgets).write.parquet(written)
-    plan = docs.sparkSession.read.parquet(written)
+    plan = _written(hash_thresholds(places, budgets))
     once_more = (_bucket(place, LEVELS - 1) < F.col("threshold")).cast("int")
     return (
         sized.withColumn("_key", _source_key(F.col("source")))
