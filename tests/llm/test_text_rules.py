@@ -142,3 +142,35 @@ def test_edited_passages_are_found_and_others_not():
     hits = sum(any(h["item_id"] == i and h["edits"] <= e for h in f) for (i, e), f in zip(wanted, found))
     assert hits >= 0.97 * len(items)
     assert found[-3:] == [[], [], []]
+
+
+@pytest.mark.parametrize("place", ["start", "middle", "end", "anywhere"])
+def test_passages_are_found_wherever_their_edits_lie(place):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(3000)]
+    items = [(size, rng.choices(words, k=size)) for size in (8, 15, 40, 59, 150, 300, 1000)]
+    texts = []
+    for size, item in items:
+        edits, changed = size // 5, item[:]
+        first = {"start": 0, "middle": (size - edits) // 2, "end": size - edits}.get(place)
+        for at in rng.sample(range(size), edits) if first is None else range(first, first + edits):
+            changed[at] = "new"
+        texts.append(" ".join([*rng.choices(words, k=30), *changed, *rng.choices(words, k=30)]))
+    index = decontamination.LeakIndex([(i, " ".join(item)) for i, item in items], decontamination.LeakSearch())
+    found = index.find(pa.array(texts))
+    assert [[(h["item_id"], h["edits"] <= h["item_id"] // 5) for h in f] for f in found] == [[(size, True)] for size, _ in items]
+
+
+def test_the_first_of_the_nearest_windows_is_reported():
+    rng = random.Random(6)
+    items = {i: rng.choices("abcd", k=rng.randrange(8, 17)) for i in range(12)}
+    texts = [rng.choices("abcde", k=rng.randrange(0, 30)) for _ in range(25)]
+    index = decontamination.LeakIndex([(i, " ".join(item)) for i, item in items.items()], decontamination.LeakSearch())
+    found = index.find(pa.array([" ".join(t) for t in texts]))
+    for text, leaks in zip(texts, found):
+        expected = set()
+        for i, item in items.items():
+            windows = [(edit_distance(item, text[a:b]), a) for a in range(len(text)) for b in range(a + 1, min(len(text), a + 2 * len(item)) + 1)]
+            if windows and min(windows)[0] <= len(item) // 5:
+                expected.add((i, *min(windows)))
+        assert {(h["item_id"], h["edits"], h["first_word"]) for h in leaks} == expected

@@ -1,16 +1,12 @@
 """Finding benchmark passages in documents, also when a few words were changed.
 
 Documents and benchmark items are word sequences without case or punctuation.
-Windows of an item's size start at every word of every text.  The CGK embedding
-(Chakraborty, Goldenberg and Koucky, 2016) walks over a window: at each step it
-writes the current word and then, by a random bit that depends on the step and
-the word, moves on or stays.  Two windows with a small edit distance soon walk in step
-again, so their embeddings differ in few places.  Each repetition of the
-locality-sensitive hash samples some steps of one such walk; windows and items
-with equal samples are candidates, and the exact edit distance decides.
-
-A window with too few words of the benchmark can't be near any item, so it
-is not walked.  The items are sent to the tasks in blocks of bounded size.
+An item in which k word edits are allowed is cut into k + 1 pieces.  Wherever the
+edits lie, one piece stays whole, so every near passage holds a piece word for
+word.  Pieces are looked up at every word of every text, and the exact edit
+distance decides about the places around them, so no near passage is missed.
+
+The items are sent to the tasks in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -29,6 +25,9 @@ from pyspark.sql import functions as F
 _WORD = re.compile(r"\w+")
 _OTHER = r"[^\pL\pN_]"  # what stands between words
 _CHUNK_BYTES = 8 << 20  # text searched at once; bounds a task's working memory
+_CELLS = 1 << 21  # cells of the edit distance computed at once
+_PIECE_WORDS = 8  # more words of a piece are not needed to find it
+_SECTION_PIECES = 12
 _HIT = "array<struct<item_id:bigint,edits:int,first_word:int,item_words:int>>"
 
 
@@ -36,19 +35,30 @@ _HIT = "array<struct<item_id:bigint,edits:int,first_word:int,item_words:int>>"
 class LeakSearch:
     max_edit_share: float = 0.2  # word edits allowed, as a share of an item's words
     min_words: int = 8  # shorter items are common phrases and are not searched
-    repetitions: int = 12
-    sampled_steps: int = 3
     block_items: int = 10_000
     block_bytes: int = 16 << 20
-    seed: int = 11
 
 
 def normal_words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+@dataclass(frozen=True)
+class Section:
+    """Consecutive pieces of an item.
+
+    A near passage has fewer edits than pieces in one section at least.  Long
+    items are compared as a whole only where such a section is found.
+    """
+
+    item: int
+    start: int
+    words: np.ndarray
+    edits: int
+
+
 class LeakIndex:
-    """The items of one block, indexed by the samples of their walks."""
+    """The items of one block, indexed by their pieces."""
 
     def __init__(self, items: list[tuple[int, str]], search: LeakSearch):
         self.search = search
@@ -56,55 +66,24 @@ class LeakIndex:
         self.code = {w: k for k, w in enumerate(sorted({x for _, ws in words for x in ws}), 1)}
         self.items = [(i, np.array([self.code[x] for x in w], np.int32)) for i, w in words]
         self.vocabulary = pa.array(list(self.code), pa.string())
-        rng = np.random.default_rng(search.seed)
-        # For each repetition and word, the bits of its steps (64 steps at most).
-        self.bits = rng.integers(0, 1 << 63, (search.repetitions, len(self.code) + 1), dtype=np.int64)
-        self.mix = rng.integers(1, 1 << 62, search.sampled_steps, dtype=np.int64) | 1
-        self.classes = []
-        for start, members in sorted(self._by_size().items()):
-            steps = min(64, start)
-            samples = np.sort(rng.permuted(np.tile(np.arange(steps), (search.repetitions, 1)), axis=1)[:, : search.sampled_steps])
-            tables = []
-            sequence, places = self._joined(members, start)
-            for r in range(search.repetitions):
-                keys = self._walk(sequence, places, r, samples[r])
-                order = np.argsort(keys, kind="stable")
-                tables.append((keys[order], np.array(members)[order]))
-            vocabulary = np.zeros(len(self.code) + 1, bool)
-            vocabulary[np.concatenate([self.items[k][1] for k in members])] = True
-            edits = max(self._edits(k) for k in members)
-            self.classes.append((start, edits, vocabulary, samples, tables))
+        self.sections: list[Section] = []
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        for k, (_, item) in enumerate(self.items):
+            count = self._edits(k) + 1
+            cuts = np.arange(count + 1) * len(item) // count
+            size = min(len(item) // count, _PIECE_WORDS)
+            keys = _keys(item, size)
+            for part in np.array_split(np.arange(count), -(-count // _SECTION_PIECES)):
+                start = int(cuts[part[0]])
+                for at in cuts[part].tolist():
+                    pieces.setdefault(size, []).append((int(keys[at]), len(self.sections), at - start))
+                self.sections.append(Section(k, start, item[start : cuts[part[-1] + 1]], len(part) - 1))
+        self.pieces = {size: tuple(map(np.array, zip(*sorted(found)))) for size, found in pieces.items()}
 
     def _edits(self, k: int) -> int:
-        """The word edits allowed for an item."""
-        return int(self.search.max_edit_share * len(self.items[k][1]))
-
-    def _by_size(self) -> dict[int, list[int]]:
-        """Items by the words that every near window surely has: classes grow by a quarter."""
-        classes: dict[int, list[int]] = {}
-        for k, (_, w) in enumerate(self.items):
-            shortest = len(w) - self._edits(k)
-            size = self.search.min_words // 2
-            while size * 5 // 4 + 1 <= shortest:
-                size = size * 5 // 4 + 1
-            classes.setdefault(size, []).append(k)
-        return classes
-
-    def _joined(self, members: list[int], size: int) -> tuple[np.ndarray, np.ndarray]:
-        parts = [self.items[k][1][:size] for k in members]
-        return np.concatenate(parts), np.arange(len(parts)) * size
-
-    def _walk(self, words: np.ndarray, starts: np.ndarray, repetition: int, samples: np.ndarray) -> np.ndarray:
-        """A key for each window: the words that its walk writes at the sampled steps."""
-        at, key, bits = starts.copy(), np.zeros(len(starts), np.int64), self.bits[repetition]
-        taken = 0
-        for step in range(int(samples[-1]) + 1):
-            here = words[at]
-            if step == samples[taken]:
-                key += here * self.mix[taken]
-                taken += 1
-            at += (bits[here] >> (step % 63)) & 1
-        return key
+        """The word edits allowed for an item; one word at least stays."""
+        size = len(self.items[k][1])
+        return min(int(self.search.max_edit_share * size), size - 1)
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """For each text its nearest window of every item within the edit limit."""
@@ -145,57 +124,117 @@ class LeakIndex:
 
     def _find(self, words: np.ndarray, lengths: np.ndarray) -> list[list[dict]]:
         found: list[dict] = [{} for _ in lengths]
-        ends = np.cumsum(lengths)
-        longest = max((len(w) for _, w in self.items), default=0)
-        words = np.concatenate([words, np.zeros(2 * longest + 2, np.int32)])
-        end_of = np.repeat(ends, lengths)
-        position = np.arange(len(end_of))
-        candidates = set()
-        for size, edits, vocabulary, samples, tables in self.classes:
-            known = np.concatenate([[0], np.cumsum(vocabulary[words], dtype=np.int32)])
-            enough = known[size : size + len(position)] - known[: len(position)] >= size - edits
-            starts = position[enough & (position + size <= end_of)]
-            if not len(starts):
-                continue
-            for r, (keys, members) in enumerate(tables):
-                mine = self._walk(words, starts, r, samples[r])
-                low = np.searchsorted(keys, mine, "left")
-                count = np.searchsorted(keys, mine, "right") - low
-                hit = np.repeat(np.nonzero(count)[0], count[count > 0])
-                offset = np.arange(len(hit)) - np.repeat(np.cumsum(count[count > 0]) - count[count > 0], count[count > 0])
-                candidates.update((members[low[hit] + offset] * len(words) + starts[hit]).tolist())
-        by_item: dict[int, list[int]] = {}
-        for c in candidates:
-            by_item.setdefault(c // len(words), []).append(c % len(words))
-        for k, places in by_item.items():
+        texts = Texts(words, lengths, 4 * max((len(w) for _, w in self.items), default=0) + 4)
+        whole: dict[int, list[np.ndarray]] = {}
+        for n, places in self._places(texts):
+            section = self.sections[n]
+            item = self.items[section.item][1]
+            if len(section.words) < len(item):
+                near, _, _ = texts.nearest(section.words, section.edits, places, section.edits)
+                places = near - section.start
+            whole.setdefault(section.item, []).append(places)
+        for k, parts in whole.items():
             item_id, item = self.items[k]
-            places = np.sort(np.array(places))
-            # A near window has most of the item's words; few others come as far as the exact distance.
-            own = np.isin(words[places[:, None] + np.arange(len(item))], item).sum(axis=1)
-            places = places[own >= len(item) - 2 * self._edits(k)]
-            edits = window_edits(item, words, places, end_of)
-            near = edits <= self._edits(k)
-            for at, e in zip(places[near].tolist(), edits[near].tolist()):
-                doc = int(np.searchsorted(ends, at, "right"))
+            edits = self._edits(k)
+            places = np.unique(np.concatenate(parts) // (edits + 1)) * (edits + 1)
+            near, distance, first = texts.nearest(item, edits, places, 2 * edits)
+            for doc, e, at in zip(texts.text_of(near).tolist(), distance.tolist(), first.tolist()):
                 best = found[doc].get(k)
-                if best is None or e < best["edits"]:
-                    first = at - int(ends[doc] - lengths[doc])
-                    found[doc][k] = {"item_id": item_id, "edits": e, "first_word": first, "item_words": len(item)}
+                if best is None or (e, at) < (best["edits"], best["first_word"]):
+                    found[doc][k] = {"item_id": item_id, "edits": e, "first_word": at, "item_words": len(item)}
         return [list(f.values()) for f in found]
 
+    def _places(self, texts: Texts) -> Iterator[tuple[int, np.ndarray]]:
+        """For each section with a piece in the texts, the places where the section may start.
 
-def window_edits(item: np.ndarray, words: np.ndarray, starts: np.ndarray, end_of: np.ndarray) -> np.ndarray:
-    """The least edit distance of ``item`` to a window at each start, over all window lengths inside its text."""
-    width = 2 * len(item)
-    cells = np.arange(width + 1)
-    inside = starts[:, None] + cells[None, :-1]
-    text = np.where(inside < end_of[starts][:, None], words[np.minimum(inside, len(words) - 1)], -1)
-    row = np.tile(cells, (len(starts), 1))
+        A place stands for itself and as many words after it as the section may have edits.
+        """
+        sections, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size, (keys, members, offsets) in self.pieces.items():
+            mine = _keys(texts.words, size)
+            listed = np.zeros(1 << 20, bool)  # most words of a text begin no piece
+            listed[keys & 0xFFFFF] = True
+            at = np.nonzero(listed[mine & 0xFFFFF])[0]
+            low = np.searchsorted(keys, mine[at], "left")
+            count = np.searchsorted(keys, mine[at], "right") - low
+            at, low, count = at[count > 0], low[count > 0], count[count > 0]
+            piece = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            sections.append(members[piece])
+            places.append(np.repeat(texts.spread(at), count) - offsets[piece])
+        section, place = np.concatenate(sections), np.concatenate(places)
+        step = np.array([s.edits + 1 for s in self.sections], np.int64)[section]
+        span = texts.span
+        both = np.unique(section * span + place // step * step + texts.gap)
+        section = both // span
+        starts = np.nonzero(np.diff(section, prepend=-1))[0]
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(both)]):
+            yield int(section[start]), both[start:end] % span - texts.gap
+
+
+def _keys(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each place on."""
+    count = max(0, len(words) - size + 1)
+    keys = np.zeros(count, np.int64)
+    for i in range(size):
+        keys = (keys + words[i : i + count]) * 0x2545F4914F6CDD1D
+        keys ^= keys >> 29
+    return keys
+
+
+class Texts:
+    """The words of several texts.  Places in them are counted with a gap after each text, so none is in two."""
+
+    def __init__(self, words: np.ndarray, lengths: np.ndarray, gap: int):
+        self.words, self.gap = words, gap
+        self.ends = np.cumsum(lengths)
+        self.begins = self.ends - lengths
+        self.shifts = gap * np.arange(len(lengths))
+        self.span = len(words) + gap * (len(lengths) + 2)
+
+    def spread(self, at: np.ndarray) -> np.ndarray:
+        """The places of words given by their index."""
+        return at + self.shifts[np.searchsorted(self.ends, at, "right")]
+
+    def text_of(self, places: np.ndarray) -> np.ndarray:
+        """The text of each place, which may lie up to half a gap before the text."""
+        return np.searchsorted(self.begins + self.shifts - self.gap // 2, places, "right") - 1
+
+    def nearest(self, item: np.ndarray, edits: int, places: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places near which the item is found, its least edit distance there and the first word of that window.
+
+        A place counts if a window within ``edits`` starts up to ``edits`` words
+        before it or ``slack + edits`` after it.  Of equally near windows the first counts.
+        """
+        width = len(item) + slack + 2 * edits
+        own = np.zeros(max(int(item.max()), int(self.words.max(initial=0))) + 2, bool)
+        own[item] = True
+        found = [(places[:0], places[:0], places[:0])]
+        rows = max(1, _CELLS // width)
+        for part in (places[i : i + rows] for i in range(0, len(places), rows)):
+            text = self.text_of(part)
+            begins = self.begins[text]
+            starts = np.maximum(part - self.shifts[text] - edits, begins)
+            inside = starts[:, None] + np.arange(width)
+            window = np.where(inside < self.ends[text][:, None], self.words[np.minimum(inside, len(self.words) - 1)], -1)
+            enough = own[window].sum(axis=1) >= len(item) - edits
+            distance, offset = window_edits(item, window[enough])
+            near = distance <= edits
+            found.append((part[enough][near], distance[near], (starts - begins)[enough][near] + offset[near]))
+        near, distance, first = map(np.concatenate, zip(*found))
+        return near, distance, first
+
+
+def window_edits(item: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least edit distance of ``item`` to a window of each row of ``texts``, and where the first such window starts."""
+    width = texts.shape[1]
+    edit = width + 1  # a cell holds edits * edit + start, so the least cell has the fewest edits, then the first start
+    along = edit * np.arange(width + 1)
+    row = np.tile(np.arange(width + 1), (len(texts), 1))
     for i, word in enumerate(item, 1):
-        step = np.minimum(row[:, 1:] + 1, row[:, :-1] + (text != word))
-        row = np.concatenate([np.full((len(starts), 1), i), step], axis=1)
-        row = np.minimum.accumulate(row - cells, axis=1) + cells  # words of the text that the item lacks
-    return row.min(axis=1)
+        step = np.minimum(row[:, 1:] + edit, row[:, :-1] + edit * (texts != word))
+        row = np.concatenate([np.full((len(texts), 1), i * edit), step], axis=1)
+        row = np.minimum.accumulate(row - along, axis=1) + along  # words of the text that the item lacks
+    return np.divmod(row.min(axis=1), edit)
 
 
 def _blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[list[tuple[int, str]]]:
