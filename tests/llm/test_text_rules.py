@@ -116,6 +116,64 @@ def test_licences(spark):
     assert {(r["doc_id"], r["licence"]) for r in found} == {(1, "MIT"), (1, "GPL-3.0"), (4, "ISC")}
 
 
+GPL_HEADER = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */"""
+MPL_HEADER = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+    "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
+    'law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS.'
+)
+BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+
+
+@pytest.fixture(scope="module")
+def licence_templates():
+    return licences.LicenceTemplates(licences.standard_templates(), 0.85)
+
+
+@pytest.mark.parametrize(
+    "text,expected",
+    [
+        (GPL_HEADER, "GPL-3.0"),
+        (GPL_HEADER.replace("GNU General", "GNU Affero General"), "AGPL-3.0"),
+        (GPL_HEADER.replace("GNU General", "GNU Lesser General"), "LGPL-3.0"),
+        (MPL_HEADER, "MPL-2.0"),
+        (APACHE_HEADER, "Apache-2.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        (BSD_OPENING, "BSD-2-Clause"),
+        (f"{BSD_OPENING}\n\n3. {BSD_NAMES}", "BSD-3-Clause"),
+    ],
+)
+def test_file_headers_name_their_licence(licence_templates, text, expected):
+    assert [x["licence"] for x in licence_templates.scan(text)] == [expected]
+
+
+@pytest.mark.parametrize("licence", licences.LICENCE_NAMES)
+def test_a_licence_text_is_only_that_licence(licence_templates, licence):
+    text = (licences._TEXTS / f"{licence}.txt").read_text("utf-8")
+    assert [x["licence"] for x in licence_templates.scan(text)] == [licence]
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -1,38 +1,43 @@
 """Licence notices in texts, found by the Dice coefficient over word bigrams.
 
 Every sentence, line and paragraph is compared with licence templates after
-both are reduced to lower-case words.  The Dice coefficient is twice the
-shared bigrams over all bigrams of both, so a template can only reach the
-threshold if its size is close enough; others are never compared.
+both are reduced to lower-case words.  The templates are short notices, the usual
+file headers, and the licence texts by paragraph and by sentence.  The Dice
+coefficient is twice the shared bigrams over all bigrams of both, so a template can
+only reach the threshold if its size is close enough; others are never compared.
+
+Licences share paragraphs.  Such a one counts for the licence that the same text
+also shows by words of its own, and otherwise for the first licence that has it.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How licences are named in notices, by SPDX identifier.
+#: How licences are named in notices, by SPDX identifier.  Of licences that share a paragraph the more general comes first.
 LICENCE_NAMES = {
-    "AGPL-3.0": "the GNU Affero General Public License, version 3",
     "Apache-2.0": "the Apache License, Version 2.0",
     "BSD-2-Clause": "the BSD 2-Clause License",
     "BSD-3-Clause": "the BSD 3-Clause License",
     "BSL-1.0": "the Boost Software License, Version 1.0",
     "CC-BY-4.0": "CC BY 4.0",
+    "CC-BY-SA-4.0": "CC BY-SA 4.0",
     "CC-BY-NC-4.0": "CC BY-NC 4.0",
-    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
     "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
-    "CC-BY-SA-4.0": "CC BY-SA 4.0",
+    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
     "CC0-1.0": "CC0 1.0 Universal",
     "EPL-2.0": "the Eclipse Public License 2.0",
     "GPL-2.0": "the GNU General Public License, version 2",
     "GPL-3.0": "the GNU General Public License, version 3",
+    "AGPL-3.0": "the GNU Affero General Public License, version 3",
     "ISC": "the ISC License",
     "LGPL-2.1": "the GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "the GNU Lesser General Public License, version 3",
@@ -53,6 +58,69 @@ NOTICES = (
     "This program is distributed under the terms of {}.",
 )
 
+#: The names that Creative Commons licences have in full.
+FULL_NAMES = {
+    "CC-BY-4.0": "Creative Commons Attribution 4.0 International",
+    "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International",
+    "CC-BY-NC-4.0": "Creative Commons Attribution-NonCommercial 4.0 International",
+    "CC-BY-NC-SA-4.0": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International",
+    "CC-BY-NC-ND-4.0": "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International",
+    "CC0-1.0": "Creative Commons Zero v1.0 Universal",
+}
+
+#: File headers that the licence texts themselves don't hold.
+HEADERS = (
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "BSL-1.0",
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
+        "https://www.boost.org/LICENSE_1_0.txt)",
+    ),
+    ("BSD-2-Clause", "Use of this source code is governed by a BSD 2-Clause license that can be found in the LICENSE file."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("MIT", "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file."),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 "
+        "which accompanies this distribution, and is available at https://www.eclipse.org/legal/epl-v20.html",
+    ),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License version 2 as published by the Free Software Foundation.",
+    ),
+    *(
+        (
+            licence,
+            f"This {work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU Lesser "
+            f"General Public License as published by the Free Software Foundation{mark2} either version {version} of the License, "
+            "or (at your option) any later version.",
+        )
+        for licence, mark, mark2, version in (("LGPL-2.1", ";", ";", "2.1"), ("LGPL-3.0", ":", ",", "3"))
+        for work in ("program", "library")
+    ),
+    *(
+        (
+            licence,
+            f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+            "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more "
+            "details.",
+        )
+        for licence in ("LGPL-2.1", "LGPL-3.0")
+        for work in ("program", "library")
+    ),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+        "this software to the public domain worldwide. This software is distributed without any warranty.",
+    ),
+)
+
 #: Opening paragraphs of licences that are usually quoted in full.
 OPENINGS = {
     "MIT": (
@@ -65,15 +133,13 @@ OPENINGS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:"
-    ),
 }
 
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"(?<=[.!?:])\s+")
-_PARAGRAPH_END = re.compile(r"\n\s*\n")
+_PARAGRAPH_END = re.compile(r"\n(?:[^\w\n]*\n)+")  # lines without words, as between the paragraphs of a comment
+_TEXTS = Path(__file__).with_name("licence_texts")  # for comparison only: some are not the full legal text
+_LEAST_WORDS = 8  # shorter sentences of a licence text, such as headings, stand in other texts too
 
 
 def bigrams(text: str) -> Counter:
@@ -84,16 +150,23 @@ def bigrams(text: str) -> Counter:
 
 @dataclass(frozen=True)
 class LicenceMatch:
-    licence: str
+    licences: tuple[str, ...]  # all that have the template
     dice: float
+    template: str
 
 
 class LicenceTemplates:
     def __init__(self, templates: list[tuple[str, str]], threshold: float):
-        pairs = [(licence, bigrams(text)) for licence, text in templates]
-        self.templates = sorted(((sum(b.values()), licence, b) for licence, b in pairs if b), key=lambda t: t[:2])
+        owners: dict[tuple[str, ...], dict[str, None]] = {}
+        for licence, text in templates:
+            owners.setdefault(tuple(_WORD.findall(text.lower())), {})[licence] = None
+        self.templates = sorted((len(words) - 1, tuple(who), words) for words, who in owners.items() if len(words) > 1)
         self.sizes = [size for size, _, _ in self.templates]
-        self.known = {pair for _, _, b in self.templates for pair in b}
+        self.having: dict[tuple[str, str], list[tuple[int, int]]] = defaultdict(list)
+        for k, (_, _, words) in enumerate(self.templates):
+            for pair, count in Counter(zip(words, words[1:])).items():
+                self.having[pair].append((k, count))
+        self.having.default_factory = None
         self.threshold = threshold
 
     def best(self, unit: str) -> LicenceMatch | None:
@@ -104,35 +177,63 @@ class LicenceTemplates:
         low, high = bisect_left(self.sizes, reach * size), bisect_right(self.sizes, size / reach)
         if size < 1 or low >= high:
             return None
-        shared = [pair for pair in zip(words, words[1:]) if pair in self.known]
-        if 2 * len(shared) < self.threshold * (size + self.sizes[low]):
+        known = [pair for pair in zip(words, words[1:]) if pair in self.having]
+        if 2 * len(known) < self.threshold * (size + self.sizes[low]):
             return None
-        mine, best = Counter(shared), None
-        for n, licence, template in self.templates[low:high]:
-            dice = 2 * sum((mine & template).values()) / (size + n)
-            if dice >= self.threshold and (best is None or dice > best.dice):
-                best = LicenceMatch(licence, dice)
-        return best
+        shared: dict[int, int] = defaultdict(int)
+        for pair, mine in Counter(known).items():
+            for k, count in self.having[pair]:
+                shared[k] += min(mine, count)
+        dice, k = max(((2 * n / (size + self.sizes[k]), -k) for k, n in shared.items()), default=(0, 0))
+        return LicenceMatch(self.templates[-k][1], dice, " ".join(self.templates[-k][2])) if dice >= self.threshold else None
 
     def scan(self, text: str | None) -> list[dict]:
-        """Each licence found in a text with its best score and the number of places."""
-        found: dict[str, list[float]] = {}
+        """Each licence found in a text with its best score and the number of paragraphs, lines and sentences that fit."""
+        matches = []
         for paragraph in _PARAGRAPH_END.split(text or ""):
             lines = paragraph.split("\n")
-            units = [paragraph] if len(lines) > 1 else []
+            wrapped = [paragraph, *(s for s in _SENTENCE_END.split(paragraph) if "\n" in s)] if len(lines) > 1 else []
+            templates = []
+            for unit in dict.fromkeys(wrapped):
+                if match := self.best(unit):
+                    inner = [self.best(line) for line in unit.split("\n")]
+                    if not any(m and m.licences == match.licences and m.dice >= match.dice for m in inner):
+                        matches.append(match)
+                        templates.append(match.template)
             for line in lines:
                 sentences = _SENTENCE_END.split(line)
-                units += [line, *sentences] if len(sentences) > 1 else [line]
-            for unit in units:
-                if match := self.best(unit):
-                    found.setdefault(match.licence, []).append(match.dice)
+                for unit in [line, *sentences] if len(sentences) > 1 else [line]:
+                    if match := self.best(unit):
+                        words = " ".join(_WORD.findall(unit.lower()))
+                        if not any(words in t for t in templates):  # else a piece of a wrapped notice that is counted already
+                            matches.append(match)
+        certain = {m.licences[0] for m in matches if len(m.licences) == 1}
+        found: dict[str, list[float]] = {}
+        for m in matches:
+            for licence in [x for x in m.licences if x in certain] or m.licences[:1]:
+                found.setdefault(licence, []).append(m.dice)
         return [{"licence": k, "dice": max(v), "places": len(v)} for k, v in sorted(found.items())]
 
 
+def text_templates(text: str) -> list[str]:
+    """The paragraphs of a licence text or header and their sentences."""
+    paragraphs = _PARAGRAPH_END.split(text)
+    units = dict.fromkeys(u for p in paragraphs for u in (p, *_SENTENCE_END.split(p)))
+    return [u for u in units if len(_WORD.findall(u)) >= _LEAST_WORDS]
+
+
 def standard_templates() -> list[tuple[str, str]]:
-    """Every notice with every licence name, and the quoted openings."""
-    notices = [(licence, notice.format(name)) for licence, name in LICENCE_NAMES.items() for notice in NOTICES]
-    return notices + list(OPENINGS.items())
+    """Every licence's notices, identifier lines, file headers and text."""
+    templates = []
+    for licence, name in LICENCE_NAMES.items():
+        names = [name]
+        if full := FULL_NAMES.get(licence):
+            names += [f"{article} {full}{end}" for article in ("a", "the") for end in (" License", " Public License")]
+        templates += [(licence, notice.format(n)) for n in names for notice in NOTICES]
+        templates += [(licence, f"SPDX-License-Identifier: {licence}{end}") for end in ("", "-only", "-or-later")]
+        templates += [(licence, unit) for unit in text_templates((_TEXTS / f"{licence}.txt").read_text("utf-8"))]
+    templates += [(licence, unit) for licence, header in HEADERS for unit in (header, *text_templates(header))]
+    return templates + list(OPENINGS.items())
 
 
 def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None, threshold: float = 0.85) -> DataFrame:
