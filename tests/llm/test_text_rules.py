@@ -102,6 +102,10 @@ def test_agreeing_labelers_are_believed():
         ("http://free.example.org/", ("free.example.org", "/", None, "allow")),
         ("http://free.example.org/bets#sex", ("free.example.org", "/bets", None, "block")),
         ("http://freedom.example.org/alphabets?free", ("freedom.example.org", "/alphabets", None, "allow")),
+        ("http://site.example.org/search?q=porn", ("site.example.org", "/search", None, "block")),
+        ("http://site.example.org/search?a=1&q=big%20Casino#top", ("site.example.org", "/search", None, "block")),
+        ("http://site.example.org/search?ref=x&sort=hot&porn=", ("site.example.org", "/search", None, "allow")),
+        ("http://site.example.org/search#?q=porn", ("site.example.org", "/search", None, "allow")),
     ],
 )
 def test_addresses(url, expected):

@@ -5,13 +5,15 @@ too; of the rules that fit, the longest decides.  Addresses without a rule are
 searched for unwanted terms with one Aho-Corasick pass.  A term counts only
 between non-alphanumeric characters, so "class" holds no "ass".  One
 strict term rejects an address, soft terms only when several different ones
-meet.  The query string is not searched.
+meet.  The values of the query string are searched for strict terms only, since
+soft ones such as "ref=x" say little there.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote_plus
 
 import ahocorasick
 import pyarrow as pa
@@ -54,6 +56,7 @@ class UrlPolicy:
 
 
 _ADDRESS = re.compile(r"^.*?://([^/?#]*)([^?#]*)", re.DOTALL)
+_QUERY = re.compile(r"://[^?#]*\?([^#]*)")
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -63,12 +66,19 @@ def split_url(url: str | None) -> tuple[str, str]:
     return (found[1].translate(_UPPER), found[2]) if found else ("", "")
 
 
+def query_values(url: str | None) -> str:
+    """The decoded values of an address's query string, one a line; a part without ``=`` is a value."""
+    found = _QUERY.search(url or "")
+    return "\n".join(unquote_plus(part.split("=", 1)[-1]) for part in re.split("[&;]", found[1])) if found else ""
+
+
 class UrlJudge:
     def __init__(self, policy: UrlPolicy):
         self.policy = policy
         self.by_host: dict[str, list[HostRule]] = {}
         for rule in sorted(policy.rules, key=lambda r: (-len(r.name), r.name)):
             self.by_host.setdefault(rule.host, []).append(rule)
+        self.strict = frozenset(policy.strict)
         self.terms = ahocorasick.Automaton()
         for weight, terms in ((1, policy.soft), (policy.soft_hits, policy.strict)):
             for term in terms:
@@ -86,9 +96,9 @@ class UrlJudge:
                     break
         return best
 
-    def hits(self, host: str, path: str) -> dict[str, int]:
-        """The distinct terms in an address with their weights."""
-        text = (host + path).lower()
+    def hits(self, text: str) -> dict[str, int]:
+        """The distinct terms in a text with their weights."""
+        text = text.lower()
         found = {}
         for end, (term, weight) in self.terms.iter(text) if len(self.terms) else ():
             before, after = text[end - len(term) : end - len(term) + 1] if end >= len(term) else "", text[end + 1 : end + 2]
@@ -99,7 +109,9 @@ class UrlJudge:
     def judge(self, url: str | None) -> dict:
         host, path = split_url(url)
         rule = self.rule(host, path)
-        hits = self.hits(host, path)
+        hits = self.hits(host + path)
+        if values := query_values(url):
+            hits |= {term: weight for term, weight in self.hits(values).items() if term in self.strict}
         verdict = rule.verdict if rule else "block" if sum(hits.values()) >= self.policy.soft_hits else "allow"
         return {"host": host, "path": path, "rule": rule.name if rule else None, "verdict": verdict, "terms": sorted(hits)}
 
