@@ -109,3 +109,14 @@ def test_attention_gradient():
         down = loss()
         weight[index] += 1e-5
         assert abs((up - down) / 2e-5 - gradient[name][index]) < 1e-6
+
+
+def test_training_reads_whole_documents(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(passages.PassageModel, "fit", lambda bags, labels, how: seen.append([len(b) for b in bags]))
+    docs = spark.createDataFrame([(i, "word " * 7_000) for i in range(20)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    trained = labels.where(~passages.held_out(labels["doc_id"])).count()
+    passages.fit_quality(docs, labels)
+    passages.fit_quality(docs, labels, passages.Training(passages=150))
+    assert seen == [[70] * trained, [70, 70]]

@@ -20,6 +20,11 @@ N_FEATURES = 132
 _NON_ASCII = 128
 
 
+def passage_count(text: str | None) -> int:
+    """The passages of a text, one at least."""
+    return max(1, -(-len((text or "").encode("utf-8", "surrogatepass").split()) // PASSAGE_WORDS))
+
+
 def passage_features(text: str | None) -> np.ndarray:
     """One row per passage of 100 words: how its bytes are spread, its word length and its variety.
 
@@ -38,10 +43,10 @@ def passage_features(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted; ``documents`` bounds the labelled rows it sees, ``passages`` those of one document."""
+    """How the model is fitted; ``documents`` bounds the labelled rows it sees, ``passages`` all their passages together."""
 
     documents: int = 6_000
-    passages: int = 64
+    passages: int = 384_000
     hidden: int = 24
     attention: int = 12
     steps: int = 400
@@ -125,8 +130,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, how: Training = Training())
     """Learn document quality (0 or 1) from labelled documents that are not held out.
 
     About ``how.documents`` labelled ids are drawn by hash, so the fit costs the
-    same at any corpus size.  Long documents give ``how.passages`` passages,
-    evenly spaced.  Labels other than 0 and 1 are left out, and an id with both
+    same at any corpus size.  Every document gives all its passages; if they are
+    more than ``how.passages`` together, fewer documents are taken.  Labels other than 0 and 1 are left out, and an id with both
     counts as 1.  Returns None if no labelled document is found.
     """
     known = (
@@ -135,23 +140,30 @@ def fit_quality(docs: DataFrame, labels: DataFrame, how: Training = Training())
         .agg(F.max("quality").alias("_quality"))
     )
     share = min(1.0, how.documents / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit(how.seed)), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = known.withColumn("_order", F.xxhash64("doc_id", F.lit(how.seed))).where(
+        F.pmod("_order", F.lit(1_000_000)) < int(share * 1_000_000)
+    )
 
     def encode(texts: pa.Array) -> pa.Array:
-        bags = (passage_features(t.as_py()) for t in texts)
-        spaced = (b[np.unique(np.linspace(0, len(b) - 1, how.passages).astype(int))] for b in bags)
-        return pa.array([b.tobytes() for b in spaced], pa.binary())
+        return pa.array([passage_features(t.as_py()).tobytes() for t in texts], pa.binary())
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([passage_count(t.as_py()) for t in texts], pa.int64())
 
     # Broadcast: the drawn ids are bounded by how.documents.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    passages = F.arrow_udf(count, "long")(F.col("text")).alias("passages")
+    sizes = sorted(labelled.select("_order", passages).groupBy("_order").agg(F.max("passages")).collect())
+    if not sizes:
+        return None
+    fitting = int(np.searchsorted(np.cumsum([n for _, n in sizes]), how.passages, "right"))
+    last = sizes[max(1, fitting) - 1][0]
     rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
+        labelled.where(F.col("_order") <= last)
         .select("doc_id", "_quality", F.arrow_udf(encode, "binary")(F.col("text")).alias("bag"))
         .dropDuplicates(["doc_id"])
         .collect()
     )
-    if not rows:
-        return None
     rows.sort(key=lambda r: r["doc_id"])
     bags = [np.frombuffer(r["bag"], np.float32).reshape(-1, N_FEATURES) for r in rows]
     return PassageModel.fit(bags, np.array([r["_quality"] for r in rows], float), how)
