@@ -236,3 +236,11 @@ def test_the_first_of_the_nearest_windows_is_reported():
             if windows and min(windows)[0] <= len(item) // 5:
                 expected.add((i, *min(windows)))
         assert {(h["item_id"], h["edits"], h["first_word"]) for h in leaks} == expected
+
+
+def test_short_items_are_found_word_for_word():
+    items = [(1, "Who wrote Faust?"), (2, "水的沸点是多少"), (3, "..."), (4, "Why")]
+    index = decontamination.LeakIndex(items, decontamination.LeakSearch())
+    texts = ["They asked: who wrote\nFaust", "who wrote the Faust", "请问，水的沸点是多少？一百度", "水的冰点是多少", "why not"]
+    found = [[(h["item_id"], h["edits"], h["first_word"]) for h in f] for f in index.find(pa.array(texts))]
+    assert found == [[(1, 0, 2)], [], [(2, 0, 2)], [], [(4, 0, 0)]]

@@ -1,6 +1,7 @@
 """Finding benchmark passages in documents, also when a few words were changed.
 
-Documents and benchmark items are word sequences without case or punctuation.
+Documents and benchmark items are word sequences without case or punctuation.  In
+scripts without spaces every character is a word.
 An item in which k word edits are allowed is cut into k + 1 pieces.  Wherever the
 edits lie, one piece stays whole, so every near passage holds a piece word for
 word.  Pieces are looked up at every word of every text, and the exact edit
@@ -22,7 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, kana and Han characters
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"(?=\w)[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _OTHER = r"[^\pL\pN_]"  # what stands between words
 _CHUNK_BYTES = 8 << 20  # text searched at once; bounds a task's working memory
 _CELLS = 1 << 21  # cells of the edit distance computed at once
@@ -34,7 +37,7 @@ _HIT = "array<struct<item_id:bigint,edits:int,first_word:int,item_words:int>>"
 @dataclass(frozen=True)
 class LeakSearch:
     max_edit_share: float = 0.2  # word edits allowed, as a share of an item's words
-    min_words: int = 8  # shorter items are common phrases and are not searched
+    min_words: int = 8  # shorter items are only found word for word
     block_items: int = 10_000
     block_bytes: int = 16 << 20
 
@@ -62,7 +65,7 @@ class LeakIndex:
 
     def __init__(self, items: list[tuple[int, str]], search: LeakSearch):
         self.search = search
-        words = [(i, w) for i, text in items if len(w := normal_words(text)) >= search.min_words]
+        words = [(i, w) for i, text in items if (w := normal_words(text))]
         self.code = {w: k for k, w in enumerate(sorted({x for _, ws in words for x in ws}), 1)}
         self.items = [(i, np.array([self.code[x] for x in w], np.int32)) for i, w in words]
         self.vocabulary = pa.array(list(self.code), pa.string())
@@ -83,7 +86,7 @@ class LeakIndex:
     def _edits(self, k: int) -> int:
         """The word edits allowed for an item; one word at least stays."""
         size = len(self.items[k][1])
-        return min(int(self.search.max_edit_share * size), size - 1)
+        return min(int(self.search.max_edit_share * size), size - 1) if size >= self.search.min_words else 0
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """For each text its nearest window of every item within the edit limit."""
@@ -108,7 +111,7 @@ class LeakIndex:
         size = pc.binary_length(single).to_numpy().astype(bool).astype(np.int64)
 
         # Pieces of several words, as at line breaks and hyphens, are looked up word by word.
-        several = np.nonzero(pc.match_substring_regex(single, _OTHER).to_numpy(zero_copy_only=False))[0]
+        several = np.nonzero(pc.match_substring_regex(single, rf"{_OTHER}|[{_UNSPACED}]").to_numpy(zero_copy_only=False))[0]
         parts = [[self.code.get(w, 0) for w in normal_words(p)] for p in coded.dictionary.take(pa.array(several)).to_pylist()]
         size[several] = np.fromiter(map(len, parts), np.int64, len(parts))
         ends = np.append(0, np.cumsum(size))
@@ -269,9 +272,10 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     A leak has item_id, edits (words changed, added or missing), first_word (the
     window's place in the text, from 0) and item_words.  At equal edits the
-    first window counts.  NULL and wordless texts have none; items that are NULL
-    or shorter than ``search.min_words`` are not searched, and an empty benchmark
-    finds nothing.  A column of ``docs`` named ``leaks`` is replaced.
+    first window counts.  NULL and wordless texts have none.  Items shorter than
+    ``search.min_words`` are found word for word only, so an item of one word is in
+    every text that has the word.  NULL and wordless items and an empty benchmark
+    find nothing.  A column of ``docs`` named ``leaks`` is replaced.
     """
     marked = docs.drop("leaks")
     columns = marked.columns
