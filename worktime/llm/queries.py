@@ -1,6 +1,6 @@
 """The corpus operators over stored tables: one function ``(spark, data_dir)`` per result.
 
-``data_dir`` holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as Parquet.
+``data_dir`` holds ``documents``, ``pages``, ``embeddings``, ``benchmark`` and ``labels`` as Parquet.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worktime.llm import decontamination, licences, mixing, passages, personal_data, quality, simhash, token_files, url_filter, warc
+from worktime.llm import decontamination, licences, mixing, passages, personal_data, quality, shards, simhash, token_files, url_filter, vector_codes, warc
 from worktime.sources.tables import read_table
 
 
@@ -66,3 +66,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences named in documents."""
     return licences.licensed_documents(read_table(spark, data_dir, "documents"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents in random order to 24 shards and say where each lies."""
+    return shards.shard_report(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-byte code for every embedding, with its error."""
+    return vector_codes.compress(read_table(spark, data_dir, "embeddings"))
