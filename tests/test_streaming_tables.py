@@ -1,10 +1,11 @@
-"""Tables written by micro-batches: replays, interrupted writes, merged folders and alert events."""
+"""Tables written by micro-batches: replays, versions of a key, rewrites and alert events."""
 
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from worktime.operators.incremental import on_any_date
 from worktime.streaming import jobs
 from worktime.sources.keyed import KeyedTable
 
@@ -22,7 +23,12 @@ def _content(table):
 
 @pytest.fixture
 def newest(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "newest"), ("who", "day"), SCHEMA, "day", merge_every=2)
+    return KeyedTable(spark, str(tmp_path / "newest"), ("who", "day"), SCHEMA, "day")
+
+
+@pytest.fixture
+def summed(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path / "summed"), ("who", "day"), SCHEMA, "day", {"n": F.sum})
 
 
 def test_newest_batch_replaces_all_rows_of_its_keys(spark, newest):
@@ -32,30 +38,40 @@ def test_newest_batch_replaces_all_rows_of_its_keys(spark, newest):
     assert _content(newest) == [("ann", 5), ("bob", 7)]
 
 
-def test_sums_are_the_same_before_and_after_merging(spark, tmp_path):
-    for every in (2, 100):
-        table = KeyedTable(spark, str(tmp_path / str(every)), ("who", "day"), SCHEMA, "day", {"n": F.sum}, every)
-        for batch in range(5):
-            table.write(_rows(spark, ("ann", 1), (None, batch)), batch)
-        assert _content(table) == [("", 10), ("ann", 5)]
-        assert len(table._folders()) == (2 if every == 2 else 5)
+def test_versions_add_up_also_after_a_rewrite(spark, summed, tmp_path):
+    for batch in range(5):
+        summed.write(_rows(spark, ("ann", 1), (None, batch)), batch)
+    copy = summed.rewrite(str(tmp_path / "copy"), 4)
+    assert _content(summed) == _content(copy) == [("", 10), ("ann", 5)]
+    copy.write(_rows(spark, ("ann", 1)), 5)
+    assert _content(copy) == [("", 10), ("ann", 6)]
+
+
+def test_replayed_batch_replaces_its_first_attempt(spark, newest, summed):
+    for table in (newest, summed):
+        for batch in (0, 1, 1, 1):
+            table.write(_rows(spark, ("ann", batch + 1)), batch)
+    assert (_content(newest), _content(summed)) == ([("ann", 2)], [("ann", 3)])
+
+
+def test_matching_rows_are_those_after_the_given_batch(spark, summed):
+    for batch in range(3):
+        summed.write(_rows(spark, ("ann", 1), ("bob", 1)), batch)
+    wanted = _rows(spark, ("ann", 0)).select("who", "day")
+    assert [(r.who, r.n) for r in summed.read_matching(wanted, 1).collect()] == [("ann", 2)]
 
 
-def test_replayed_batch_changes_nothing(spark, newest):
-    for batch in (0, 1, 1, 1):
-        newest.write(_rows(spark, ("ann", batch)), batch)
-    assert _content(newest) == [("ann", 1)]
+def test_empty_batches_leave_a_readable_table(spark, newest):
+    newest.write(_rows(spark), 0)
+    assert _content(newest) == []
 
 
-def test_interrupted_write_is_ignored_and_repeated(spark, newest, tmp_path):
-    newest.write(_rows(spark, ("ann", 1), ("bob", 2)), 0)
-    # Made up for this test: what a job leaves behind that died while it wrote batch 1.
-    half = tmp_path / "newest" / "1-1-dead"
-    half.mkdir()
-    (half / "part-00000.parquet").write_bytes(b"half a file")
-    assert _content(newest) == [("ann", 1), ("bob", 2)]
-    newest.write(_rows(spark, ("ann", 9)), 1)
-    assert _content(newest) == [("ann", 9), ("bob", 2)]
+def test_only_the_listed_dates_are_read(spark):
+    days = [date(1970, 1, 1), DAY, date(2026, 3, 3), None]
+    rows = [(datetime(d.year, d.month, d.day, 23, 59) if d else None,) for d in [*days, date(2026, 3, 4), date(2000, 1, 1)]]
+    log = spark.createDataFrame(rows, "datetime timestamp_ntz")
+    assert sorted(r[0].date() for r in on_any_date(log, days[:3]).collect()) == days[:3]
+    assert on_any_date(log, []).count() == 0
 
 
 def test_alerts_are_raised_corrected_and_withdrawn_once(spark, tmp_path):

@@ -8,9 +8,10 @@ Both steps depend on the log alone, so one that was interrupted is simply run ag
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worktime.functions import calendar_date
@@ -47,6 +48,22 @@ def on_dates(log: DataFrame, first: str | date, last: str | date) -> DataFrame:
     return log.where((F.col("datetime") >= lo) & (F.col("datetime") < hi))
 
 
+def on_any_date(log: DataFrame, dates: list[date]) -> DataFrame:
+    """Log rows of the listed dates; neighbouring dates form one range on datetime, so that the filter reaches the scan."""
+    runs: list[list[date]] = []
+    for day in sorted(dates):
+        if runs and day - runs[-1][1] == timedelta(days=1):
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    time = F.col("datetime")
+    inside = [
+        (time >= F.lit(first).cast("timestamp_ntz")) & (time < F.lit(last + timedelta(days=1)).cast("timestamp_ntz"))
+        for first, last in runs
+    ]
+    return log.where(reduce(Column.__or__, inside, F.lit(False)))
+
+
 def backfill(spark: SparkSession, log: DataFrame, table_path: str, first: str, last: str,
              shift_seconds: int, min_idle_samples: int) -> None:
     """Recompute daily attendance for dates in [first, last] from ``log`` and replace those dates.
@@ -75,13 +92,13 @@ def merge_increment(table: KeyedTable, log: DataFrame, increment: DataFrame, loa
     """Merge newly received rows into the stored table as load ``load_id``.
 
     Only user-days with increment rows are recomputed, from all of their rows
-    in ``log``, of which only the increment's range of dates is read.
+    in ``log``, of which only the increment's own dates are read.
     """
     days = increment.where(F.col("datetime").isNotNull()).select("username", calendar_date("datetime").alias("work_date"))
     touched = days.distinct().persist()
     try:
-        first, last = touched.agg(F.min("work_date"), F.max("work_date")).first()
-        affected = matching(instant_counts(on_dates(log, first, last)), touched, "left_semi")
+        dates = [r.work_date for r in touched.select("work_date").distinct().collect()]
+        affected = matching(instant_counts(on_any_date(log, dates)), touched, "left_semi")
         table.write(attendance_from_instants(affected, shift_seconds, min_idle_samples), load_id)
     finally:
         touched.unpersist()

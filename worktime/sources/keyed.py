@@ -1,25 +1,15 @@
-"""A keyed Parquet table that batches are merged into, one folder per batch.
+"""A keyed Parquet table that batches are merged into.
 
-A batch (a load, or a stream's micro-batch) writes only its own rows, into a new folder named by its batch
-id.  No stored file is ever changed or removed, so a job that dies at any moment
-loses nothing: a folder counts once its write is complete, and a replayed batch
-is written again only if its folder is not.  Readers bring the versions of a
-key together, either by aggregates (``combine``) or by taking the newest batch
-that wrote the key.
-
-So that reads stay cheap, every ``merge_every`` batches are merged into one
-folder, every ``merge_every`` of those into a larger one, and so on; each row is
-rewritten a logarithmic number of times.  Merged folders replace their parts
-for readers.  The parts stay on disk until an operator removes them.
-
-Batch ids count up from 0.  A stream's table belongs to one checkpoint, whose ids it uses.
+Every batch (a load, or a stream's micro-batch) is one partition of an ordinary
+Parquet table, ``_batch=<id>``, and replaces that partition as a whole.  A batch
+that is run again therefore changes nothing.  Readers bring the versions of a
+key together with an aggregate.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,95 +36,72 @@ class KeyedTable:
     schema: str
     sorted_by: str
     combine: dict[str, Callable[[str], Column]] | None = None
-    merge_every: int = 8
 
     @property
     def columns(self) -> list[str]:
         return T.StructType.fromDDL(self.schema).names
 
-    def _folders(self, first: int = 0, last: int | None = None) -> list[str]:
-        """Complete folders that hold each batch from ``first`` to ``last`` once, the largest ones there are."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        root = hadoop.Path(self.path)
-        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = []
-        for entry in files.listStatus(root) if files.exists(root) else []:
-            a, b, _ = entry.getPath().getName().split("-")
-            inside = int(a) >= first and (last is None or int(b) <= last)
-            if inside and files.exists(hadoop.Path(entry.getPath(), "_SUCCESS")):
-                found.append((int(a), -int(b), entry.getPath().toString()))
-        chosen, done = [], first - 1
-        for a, b, folder in sorted(found):
-            if a > done:
-                chosen.append(folder)
-                done = -b
-        return chosen
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        stored = f"{self.schema}, {PRESENT} boolean, {BATCH} bigint"
-        return self.spark.read.schema(stored).parquet(*folders) if folders else self.spark.createDataFrame([], stored)
-
-    def _save(self, rows: DataFrame, first: int, last: int) -> None:
-        rows.sortWithinPartitions(self.sorted_by).write.parquet(f"{self.path}/{first}-{last}-{uuid.uuid4().hex}")
-
-    def _settled(self, versions: DataFrame) -> DataFrame:
-        """One version of each key, markers of emptied keys included."""
-        if self.combine:
-            values = [how(c).alias(c) for c, how in self.combine.items()]
-            return versions.groupBy(*self.keys).agg(*values, F.max(PRESENT).alias(PRESENT), F.max(BATCH).alias(BATCH))
-        newest = F.max(BATCH).over(Window.partitionBy(*self.keys))
-        return versions.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest")
-
-    def _present(self, settled: DataFrame) -> DataFrame:
-        return settled.where(F.col(PRESENT)).select(*self.columns)
-
     def write(self, rows: DataFrame, batch_id: int, replaced_keys: DataFrame | None = None) -> None:
-        """Store a batch's ``rows``; a batch that is already stored stays as it is.
+        """Store a batch's ``rows``, in place of what an earlier attempt at this batch stored.
 
         Keys in ``replaced_keys`` without any row in ``rows`` end up empty.
         """
-        if not self._folders(batch_id, batch_id):
-            rows = rows.select(*self.columns, F.lit(True).alias(PRESENT))
-            if replaced_keys is not None:
-                emptied = matching(replaced_keys.select(*self.keys).distinct(), rows.select(*self.keys), "left_anti")
-                rows = rows.unionByName(emptied.withColumn(PRESENT, F.lit(False)), allowMissingColumns=True)
-            self._save(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id, batch_id)
-        self._merge(batch_id)
-
-    def _merge(self, last: int) -> None:
-        """Merge the batches up to ``last`` into one folder where a span of them ends."""
-        span = 1
-        while (last + 1) % (span * self.merge_every) == 0:
-            span *= self.merge_every
-        first = last + 1 - span
-        parts = self._folders(first, last)
-        if len(parts) > 1:
-            self._save(self._settled(self._load(parts)).select(*self.columns, PRESENT, BATCH), first, last)
+        rows = rows.select(*self.columns, F.lit(True).alias(PRESENT))
+        if replaced_keys is not None:
+            emptied = matching(replaced_keys.select(*self.keys).distinct(), rows.select(*self.keys), "left_anti")
+            rows = rows.unionByName(emptied.withColumn(PRESENT, F.lit(False)), allowMissingColumns=True)
+        (
+            rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .sortWithinPartitions(BATCH, self.sorted_by)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(self.path)
+        )
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {PRESENT} boolean, {BATCH} bigint").parquet(self.path)
+
+    def _settled(self, versions: DataFrame) -> DataFrame:
+        """The rows that hold after all ``versions``."""
+        if self.combine:
+            return versions.groupBy(*self.keys).agg(*[how(c).alias(c) for c, how in self.combine.items()]).select(*self.columns)
+        newest = F.max(BATCH).over(Window.partitionBy(*self.keys))
+        latest = versions.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest"))
+        return latest.where(F.col(PRESENT)).select(*self.columns)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._present(self._settled(self._load(self._folders())))
+        return self._settled(self._stored())
 
     def written(self, batch_id: int) -> DataFrame:
-        """The rows that one batch stored, for use while that batch is handled."""
-        return self._batch(batch_id).where(F.col(PRESENT)).select(*self.columns)
-
-    def _batch(self, batch_id: int) -> DataFrame:
-        return self._load(self._folders(batch_id, batch_id))
+        """The rows that one batch stored."""
+        return self._stored().where((F.col(BATCH) == batch_id) & F.col(PRESENT)).select(*self.columns)
 
     def versions(self, wanted: DataFrame, batch_id: int) -> DataFrame:
         """All stored versions, up to a batch, of rows that match ``wanted`` in its columns (``sorted_by`` among them).
 
-        Rows of the batch itself have its id in ``_batch``, all others a smaller one.
+        Rows of the batch itself have its id in ``_batch``, all others a smaller
+        one.  Only files that may hold one of the wanted days are read; their
+        number is that of days in the calendar at most.
         """
-        low, high = wanted.agg(F.min(self.sorted_by), F.max(self.sorted_by)).first()
-        stored = self._load(self._folders(0, batch_id - 1) + self._folders(batch_id, batch_id))
-        days = F.col(self.sorted_by)
-        return matching(stored.where(days.between(F.lit(low), F.lit(high)) | days.isNull()), wanted, "left_semi")
+        days = [r[0] for r in wanted.select(self.sorted_by).distinct().collect()]
+        day = F.col(self.sorted_by)
+        on_days = day.isin([d for d in days if d is not None]) | (day.isNull() if None in days else F.lit(False))
+        return matching(self._stored().where((F.col(BATCH) <= batch_id) & on_days), wanted, "left_semi")
 
     def read_matching(self, wanted: DataFrame, batch_id: int) -> DataFrame:
         """The rows that match ``wanted`` in its columns, as they are after a batch."""
-        return self._present(self._settled(self.versions(wanted, batch_id)))
+        return self._settled(self.versions(wanted, batch_id))
+
+    def rewrite(self, path: str, batch_id: int) -> KeyedTable:
+        """A copy at ``path`` with the current rows as one batch, for a table that many small batches made slow to read.
+
+        A stream goes on with the copy if ``batch_id`` is the last one it finished.
+        """
+        copy = replace(self, path=path)
+        copy.write(self.read(), batch_id)
+        return copy
 
 
 def matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
