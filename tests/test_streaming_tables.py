@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from worktime.operators.incremental import on_any_date
-from worktime.streaming import jobs
+from worktime.streaming import agents, jobs
 from worktime.sources.keyed import KeyedTable
 
 SCHEMA = "who string, day date, n bigint"
@@ -92,3 +92,38 @@ def test_alerts_are_raised_corrected_and_withdrawn_once(spark, tmp_path):
                       (1, "ann", "corrected"), (1, "bob", "withdrawn")]
     standing = sorted((r.username or "", r.late_seconds) for r in jobs.read_late_alerts(spark, root).collect())
     assert standing == [("", 60), ("ann", 600)]
+
+
+def test_silences_are_reported_while_they_last_and_corrected_by_late_rows(spark, tmp_path):
+    def sample(host, hour, minute, received=None):
+        at = datetime(2026, 3, 2, hour, minute)
+        return (at, "ann", 1.0, 0.0, host, received or at)
+
+    def at(hour, minute=0):
+        return datetime(2026, 3, 2, hour, minute)
+
+    batches = [
+        [sample("quiet", 9, 0), sample("busy", 9, 0), sample("busy", 9, 5), sample("filled", 9, 0)],
+        [sample("busy", 9, 10), sample("busy", 9, 15)],  # quiet and filled have been silent for 15 minutes
+        [sample("busy", 9, 20)],  # still silent: no second alert
+        [sample("quiet", 10, 0), sample("filled", 9, 10, at(10)), sample("busy", 10, 0)],
+        [sample("busy", 15, 0)],  # the others have gone home: filled is withdrawn
+        [sample("quiet", 9, 30, at(15, 1))],  # splits the finished silence
+    ]
+    source, root, checkpoint = (str(tmp_path / d) for d in ("landing", "tables", "checkpoint"))
+    for place, rows in enumerate(batches):
+        spark.createDataFrame(rows, jobs.LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/{place}")
+        stream = jobs.log_stream(spark, f"{source}/*/*.parquet")
+        agents.start_silence_alerts(stream, root, checkpoint).awaitTermination()
+    events = {}
+    for r in agents.read_silence_events(spark, root).orderBy("batch_id", "last_sample").collect():
+        events.setdefault(r.host, []).append((r.batch_id, r.event, r.last_sample, r.next_sample))
+    assert events == {
+        "quiet": [(1, "raised", at(9), None), (3, "ended", at(9), at(10)),
+                  (5, "corrected", at(9), at(9, 30)), (5, "raised", at(9, 30), at(10))],
+        "filled": [(1, "raised", at(9), None), (3, "withdrawn", at(9), None), (3, "raised", at(9, 10), None),
+                   (4, "withdrawn", at(9, 10), None)],
+        "busy": [(3, "raised", at(9, 20), at(10))],
+    }
+    silences = sorted((r.host, r.last_sample, r.silent_seconds) for r in agents.read_silences(spark, root).collect())
+    assert silences == [("busy", at(9, 20), 2400), ("quiet", at(9), 1800), ("quiet", at(9, 30), 1800)]

@@ -15,6 +15,11 @@ def strip_spaces(c):
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
+def folded_name(username="username"):
+    """An account name without surrounding white space, in lower case: equal for all spellings of one person."""
+    return F.lower(strip_spaces(F.col(username)))
+
+
 def is_bad_reading(c):
     return c.isNull() | F.isnan(c) | (c < 0)
 
@@ -71,7 +76,7 @@ def username_variants(log: DataFrame) -> DataFrame:
     names = log.where(F.col("username").isNotNull()).groupBy("username").agg(
         F.count(F.lit(1)).cast("long").alias("rows")
     )
-    folded = names.withColumn("folded", F.lower(strip_spaces(F.col("username"))))
+    folded = names.withColumn("folded", folded_name())
     by_fold = Window.partitionBy("folded")
     return (
         folded.withColumn("spellings", F.count(F.lit(1)).over(by_fold).cast("long"))

@@ -22,7 +22,7 @@ from worktime.plans._inputs import activity_export, activity_log, stored_idle
 from worktime.sources.export import export_as_log, read_export_csv
 from worktime.sources.log import activity_columns, read_log_jdbc, read_log_parquet
 from worktime.sources.jdbc import read_jdbc
-from worktime.sources.sinks import ReportTarget, publish_report as publish, read_back_table, read_published
+from worktime.sources.sinks import ReportTarget, publish_report as publish, read_back_table, read_published, write_table
 from worktime.sources.tables import ACTIVITY_LOG, STORED_IDLE, table_path
 from worktime.sources.workspace import new_run_dir
 
@@ -87,6 +87,44 @@ def lowest_hours_job(spark: SparkSession, data_dir: str, params: Params = DEFAUL
     return _average_hours_job(spark, data_dir, "lowest_average_hours", params)
 
 
+def average_hours_from_log(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Replace stored idle hours by those of the log, publish both average-hours reports, and return them joined."""
+    root = new_run_dir(spark, "average-hours-from-log")
+    config = JobConfig(root, log=table_path(data_dir, ACTIVITY_LOG), idle=f"{root}/stored_idle", params=params)
+    return refreshed_average_hours(spark, config)
+
+
+def refreshed_average_hours(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """Refresh the configured idle table, publish the reports, and return idle, average and both places per user."""
+    refresh_stored_idle(spark, config)
+    targets = run_average_hours_jobs(spark, config)
+    highest = read_back_table(spark, targets["highest_average_hours"].table)
+    lowest = read_back_table(spark, targets["lowest_average_hours"].table).select(
+        F.col("username").alias("low_user"), F.col("position").alias("lowest_position")
+    )
+    stored = _read_idle(spark, config.idle).select(F.col("username").alias("idle_user"), F.col("idlehours").alias("idle_hours"))
+    user = F.col("username")
+    return (
+        highest.join(lowest, user.eqNullSafe(F.col("low_user")))
+        .join(stored, user.eqNullSafe(F.col("idle_user")))
+        .select("username", "idle_hours", "average_hours", F.col("position").alias("highest_position"), "lowest_position")
+    )
+
+
+AVERAGE_HOURS_FROM_LOG_SQL = f"""
+WITH t AS (SELECT u.username, {_sql.half_up('sum(d.work_seconds) * 100', '3600')} AS total_h
+           FROM ({_sql.USERS}) u LEFT JOIN ({_sql.user_days()}) d ON u.username IS NOT DISTINCT FROM d.username
+           GROUP BY ALL),
+a AS (SELECT t.username, i.idle_hours,
+             {_sql.half_up('t.total_h - round(i.idle_hours * 100)::BIGINT', '6')} / 100 AS average_hours
+      FROM t JOIN ({_sql.idle_by_user()}) i ON t.username IS NOT DISTINCT FROM i.username)
+SELECT username, idle_hours, average_hours,
+       row_number() OVER (ORDER BY average_hours DESC NULLS LAST, username ASC NULLS LAST)::BIGINT AS highest_position,
+       row_number() OVER (ORDER BY average_hours ASC NULLS LAST, username ASC NULLS LAST)::BIGINT AS lowest_position
+FROM a
+"""
+
+
 _AVERAGE_HOURS = f"""
 WITH t AS (SELECT u.username, {_sql.half_up('sum(d.work_seconds) * 100', '3600')} AS total_h
            FROM ({_sql.USERS}) u LEFT JOIN ({_sql.user_days()}) d ON u.username IS NOT DISTINCT FROM d.username
@@ -366,6 +404,14 @@ def run_idle_job(spark: SparkSession, config: JobConfig) -> dict[str, ReportTarg
     return {"idle_hours": _publish(report, config.target("idle_hours"))}
 
 
+def refresh_stored_idle(spark: SparkSession, config: JobConfig) -> None:
+    """Replace the configured idle table by the idle hours of the configured log."""
+    computed = idle.idle_hours_by_user(
+        _read_log(spark, config.log), config.params.min_idle_samples, config.params.sample_minutes
+    )
+    write_table(computed.withColumnRenamed("idle_hours", "idlehours"), config.idle)
+
+
 def run_average_hours_jobs(
     spark: SparkSession, config: JobConfig, names: tuple[str, ...] = ("highest_average_hours", "lowest_average_hours")
 ) -> dict[str, ReportTarget]:

@@ -45,7 +45,8 @@ def log_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> Da
     )
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True):
+def start_batches(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True):
+    """Start a query that hands every micro-batch to ``handler(batch, batch_id)``."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -75,7 +76,7 @@ def start_ingest(stream: DataFrame, root: str, checkpoint: str, available_now: b
     def handle(batch: DataFrame, batch_id: int):
         table.write(batch.groupBy(*SAMPLE_KEYS).agg(F.min("received_at").alias("received_at")), batch_id)
 
-    return _start(stream, handle, checkpoint, "log_ingest", available_now)
+    return start_batches(stream, handle, checkpoint, "log_ingest", available_now)
 
 
 def read_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +105,7 @@ def start_daily_login_logout(stream: DataFrame, root: str, checkpoint: str, avai
         )
         table.write(days, batch_id)
 
-    return _start(stream, handle, checkpoint, "daily_login_logout", available_now)
+    return start_batches(stream, handle, checkpoint, "daily_login_logout", available_now)
 
 
 def read_daily_login_logout(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +159,7 @@ def start_late_count(stream: DataFrame, root: str, checkpoint: str, params: Para
         days = _first_sample_changes(spark, root, batch, batch_id)
         _late_counts(spark, root).write(days.select(*USER_DAY, change.alias("late_count")), batch_id)
 
-    return _start(stream, handle, checkpoint, "late_count", available_now)
+    return start_batches(stream, handle, checkpoint, "late_count", available_now)
 
 
 def read_late_count(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +199,7 @@ def start_late_alerts(stream: DataFrame, root: str, checkpoint: str, params: Par
         )
         _alert_events(spark, root).write(events.where(F.col("event").isNotNull()), batch_id)
 
-    return _start(stream, handle, checkpoint, "late_alerts", available_now)
+    return start_batches(stream, handle, checkpoint, "late_alerts", available_now)
 
 
 def read_alert_events(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +240,7 @@ def _start_on_instants(stream: DataFrame, root: str, checkpoint: str, name: str,
         touched = instants.written(batch_id).select(*USER_DAY).distinct()
         on_days(instants.read_matching(touched, batch_id), touched, batch_id)
 
-    return _start(stream, handle, checkpoint, name, available_now)
+    return start_batches(stream, handle, checkpoint, name, available_now)
 
 
 # ------------------------------------------------------------- idle hours
@@ -354,7 +355,7 @@ def start_presence_windows(stream: DataFrame, root: str, checkpoint: str, minute
         )
         table.write(cells, batch_id)
 
-    return _start(stream, handle, checkpoint, "presence_windows", available_now)
+    return start_batches(stream, handle, checkpoint, "presence_windows", available_now)
 
 
 def read_presence_windows(spark: SparkSession, root: str) -> DataFrame:
