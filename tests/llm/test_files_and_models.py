@@ -120,3 +120,10 @@ def test_training_reads_whole_documents(spark, monkeypatch):
     passages.fit_quality(docs, labels)
     passages.fit_quality(docs, labels, passages.Training(passages=150))
     assert seen == [[70] * trained, [70, 70]]
+
+
+def test_training_rows_are_drawn_from_any_number_of_labels():
+    for rows in (6_000, 10_000_000, 10_000_000_000, 10**15):
+        share = (passages.highest_drawn(rows, 6_000) + 2**63 + 1) / 2**64
+        assert abs(share * rows - 6_000) < 1
+    assert passages.highest_drawn(10, 6_000) == 2**63 - 1

@@ -4,9 +4,11 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from worktime.llm import decontamination, licences, personal_data, quality, url_filter
 
@@ -56,6 +58,58 @@ def test_failing_lines_go_and_other_columns_stay(spark):
     assert quality.clean_documents(docs.limit(0)).columns == docs.columns
 
 
+#: Made up for this test: lines that readers want, and lines that are spam or page furniture.
+GOOD_LINES = [
+    "This is **very** important", "if x == 1:", "def __init__(self):", "Really??", "| name | size | kind |", "|---|---|---|",
+    "cat log | grep ERROR | wc -l", "if a > b and b > c:", "    return x || y && z;", "## Heading ##", "50% off, not 100%%%", "",
+    "It costs $5 & more!!", "#include <stdio.h>", "a ** b ** c", "  | otherwise = 0", "Why?! Because!!",
+]
+BAD_LINES = [
+    "Home | News | Sport", "Inicio » Noticias » Deportes", "Buy### cheap$$$ now%%% and&&& here***", "NOW!! BUY!! IT!! HERE!!",
+    "All rights reserved.", "Tous droits réservés", "© 2024. Alle Rechte vorbehalten.", "Política de privacidad",
+]
+
+
+def line_fails(line):
+    """The line rules in plain Python; every word is looked at on its own."""
+    words = line.split()
+    n = max(len(words), 1)
+
+    def is_odd(word):
+        body = word.rstrip("!?")
+        triple = len(word) > 3 and word[-1] in "#*$%&<>=~^|" and word[-3:] == word[-1] * 3 and (word[-4].isalnum() or word[-4] in ".,")
+        return triple or (len(word) - len(body) >= 2 and body != "" and (body[-1].isalnum() or body[-1] in ".,"))
+
+    marks, bars = sum(map(is_odd, words)), sum(w in {"|", "»", "›", "•", "·", ">"} for w in words)
+    titled = bool(words) and (words[0][0].isupper() or words[0][0].isdigit())
+    furniture = n <= 25 and any(phrase in line.lower() for phrase in quality.BOILERPLATE)
+    return marks >= max(3, 0.1 * n) or (bars >= max(2, 0.15 * n) and titled) or furniture
+
+
+def test_only_spam_and_furniture_lines_fail(spark):
+    lines = GOOD_LINES + BAD_LINES
+    pick = random.Random(3)
+    parts = ["word", "Word", "odd###", "NO!!", "|", "»", "x.", "***", "privacy policy", "a?!?"]
+    lines += [" ".join(pick.choices(parts[: pick.randint(2, 10)], k=pick.randint(1, 40))) for _ in range(400)]
+    frame = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.line: r.fails for r in frame.select("line", quality._line_fails(frame.line, quality.QualityRules()).alias("fails")).collect()}
+    assert got == {x: line_fails(x) for x in lines}
+    assert [x for x in GOOD_LINES if got[x]] == [] and [x for x in BAD_LINES if not got[x]] == []
+
+
+def test_documents_that_lose_half_their_text_go(spark, texts):
+    rows = [(i, "\n".join(random.Random(i).choices(GOOD_LINES + BAD_LINES, k=12))) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").unionByName(texts.select("doc_id", "text"))
+
+    def kept(text):
+        left = "\n".join(x for x in (text or "").split("\n") if not line_fails(x))
+        return not quality_of(text)[-1] and len(text) - len(left) <= 0.5 * len(text)
+
+    got = Counter((r.doc_id, r.kept) for r in quality.quality_report(docs).collect())
+    assert got == Counter((r.doc_id, kept(r.text)) for r in docs.collect())
+    assert len({k for _, k in got}) == 2
+
+
 def base_spans(text):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -85,6 +139,22 @@ def test_personal_data(texts):
     assert personal_data.personal_data_report(texts.limit(0)).count() == 0
 
 
+def test_personal_data_of_texts_with_thousands_of_matches(spark):
+    # Addresses made up for this test.
+    many = "\n".join(f"10.{i % 250}.{i // 250 % 250}.{i % 7} tel 030 {1000000 + i} x{i}@mail.example.org" for i in range(20_000))
+    docs = spark.createDataFrame([(1, many, "own", "x")], "doc_id long, text string, email string, base string")
+    row = personal_data.personal_spans(docs).select("*", personal_data.span_text(F.col("base")).alias("found")).first()
+    assert (row.email, row.n_ip, row.n_email) == ("own", 20_000, 20_000)
+    assert row.found == base_spans(many)
+
+
+def test_running_totals_at_every_length(spark):
+    sizes = [0, 1, 63, 64, 65, 128, 4096, 4097, 9000]
+    frame = spark.createDataFrame([([i % 5 for i in range(n)],) for n in sizes], "x array<int>")
+    for row in frame.select("x", personal_data.running_totals(frame.x).alias("sums")).collect():
+        assert row.sums == list(accumulate(row.x))
+
+
 def test_agreeing_labelers_are_believed():
     belief = personal_data.estimate_labels([((1, 1, 1), 50), ((-1, -1, 0), 500), ((1, 0, 1), 20)])
     assert belief[0] > 0.9 and belief[2] > 0.8 and belief[1] < 0.1

@@ -126,22 +126,27 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def highest_drawn(rows: int, wanted: int) -> int:
+    """The 64-bit hash up to which about ``wanted`` of any number of ``rows`` lie; all of them if there are fewer."""
+    return (1 << 64) * min(wanted, rows) // max(rows, 1) - (1 << 63) - 1
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> PassageModel | None:
     """Learn document quality (0 or 1) from labelled documents that are not held out.
 
     About ``how.documents`` labelled ids are drawn by hash, so the fit costs the
     same at any corpus size.  Every document gives all its passages; if they are
-    more than ``how.passages`` together, fewer documents are taken.  Labels other than 0 and 1 are left out, and an id with both
-    counts as 1.  Returns None if no labelled document is found.
+    more than ``how.passages`` together, fewer documents are taken.  Labels other
+    than 0 and 1 are left out, and an id with both counts as 1.  Returns None if
+    no labelled document is found.
     """
     known = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .groupBy("doc_id")
         .agg(F.max("quality").alias("_quality"))
     )
-    share = min(1.0, how.documents / max(1, known.count()))
     drawn = known.withColumn("_order", F.xxhash64("doc_id", F.lit(how.seed))).where(
-        F.pmod("_order", F.lit(1_000_000)) < int(share * 1_000_000)
+        F.col("_order") <= highest_drawn(known.count(), how.documents)
     )
 
     def encode(texts: pa.Array) -> pa.Array:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,21 +46,71 @@ OTHER_CONTEXT = ("article", "catalogue", "chapter", "doi", "figure", "id", "invo
 _CONTEXT_CHARS = 24
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_totals(sizes: Column, levels: int = 2) -> Column:
+    """The sums of the first 1, 2, 3, ... elements of an integer array.
+
+    Appending to an array copies it, which takes quadratic time on long ones.  So
+    blocks of 64 are summed on their own, and the blocks before each block in the
+    same way; two levels keep a million elements fast.
+    """
+
+    def sums(block: Column, start: Column) -> Column:
+        begin = F.struct(start.cast("int").alias("total"), F.array().cast("array<int>").alias("sums"))
+
+        def add(done: Column, size: Column) -> Column:
+            total = done["total"] + size
+            return F.struct(total.alias("total"), F.array_append(done["sums"], total).alias("sums"))
+
+        return F.aggregate(block, begin, add, lambda done: done["sums"])
+
+    if not levels:
+        return sums(sizes, F.lit(0))
+
+    def by_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, x: a + x))
+        before = running_totals(totals, levels - 1)
+        return _with(before, lambda b: F.flatten(F.transform(blocks, lambda block, i: sums(block, F.coalesce(F.get(b, i - 1), F.lit(0))))))
+
+    firsts = F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / 64).cast("int"))
+    blocks = F.transform(firsts, lambda k: F.slice(sizes, k * 64 + 1, F.lit(64)))
+    return F.when(F.size(sizes) > 0, _with(blocks, by_blocks)).otherwise(F.array().cast("array<int>"))
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """All matches of a pattern, left to right: start and end in code points, the text before and the match."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
     kind = "array<struct<start:int,end:int,before:string,found:string>>"
 
-    def add(done: Column, match: Column) -> Column:
-        piece = F.get(done["pieces"], F.size(done["spans"]))
-        start = done["at"] + F.length(piece)
-        end = start + F.length(match)
-        span = F.struct(start.alias("start"), end.alias("end"), F.right(piece, F.lit(_CONTEXT_CHARS)).alias("before"), match.alias("found"))
-        return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"), done["pieces"].alias("pieces"))
+    def spans(parts: Column) -> Column:
+        found, between = parts["found"], parts["between"]
+        sizes = F.transform(found, lambda match, i: F.length(F.get(between, i)) + F.length(match))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"), between.alias("pieces"))
-    return F.when(F.size(found) > 0, F.aggregate(found, begin, add, lambda done: done["spans"])).otherwise(F.array().cast(kind))
+        def at(ends: Column) -> Column:
+            def span(match: Column, i: Column) -> Column:
+                end = F.get(ends, i)
+                before = F.right(F.get(between, i), F.lit(_CONTEXT_CHARS))
+                return F.struct((end - F.length(match)).alias("start"), end.alias("end"), before.alias("before"), match.alias("found"))
+
+            return F.transform(found, span)
+
+        return _with(_with(sizes, lambda x: running_totals(x)), at)
+
+    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
+    return _with(parts, lambda p: F.when(F.size(p["found"]) > 0, spans(p)).otherwise(F.array().cast(kind)))
+
+
+def _covered(spans: Column) -> Column:
+    """Bytes that mark with an x which code points lie in ``spans``, which are in order and apart."""
+
+    def piece(s: Column, i: Column) -> Column:
+        gap = s["start"] - F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
+        return F.concat(F.repeat(F.lit("."), gap), F.repeat(F.lit("x"), s["end"] - s["start"]))
+
+    return F.array_join(F.transform(spans, piece), "").cast("binary")
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -187,7 +238,7 @@ def fit_classifier(rows: list[tuple[tuple[int, ...], float, int]], steps: int =
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """``docs`` without text, with the sure spans of each kind and the labelled candidates."""
+    """``doc`` of each row of ``docs`` (text, doc), with the sure spans of each kind and the labelled candidates."""
     text = F.coalesce("text", F.lit(""))
     has_digit = text.rlike("[0-9]")
     everything = F.lit(True)
@@ -202,8 +253,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
         "numbers": F.when(has_digit, _labelled(find_spans(text, NUMBER), "number")).otherwise(nothing),
         "mails": F.when(text.rlike(r"[\[(]at[\])]"), _labelled(find_spans(text, DISGUISED_MAIL), "mail")).otherwise(nothing),
     }
-    kept = [c for c in docs.columns if c != "text"]
-    return docs.select(*kept, *[c.alias(k) for k, c in {**sure, **open_spans}.items()])
+    return docs.select("doc", *[c.alias(k) for k, c in {**sure, **open_spans}.items()])
 
 
 def personal_spans(docs: DataFrame, how: WeakSupervision = WeakSupervision()) -> DataFrame:
@@ -212,11 +262,15 @@ def personal_spans(docs: DataFrame, how: WeakSupervision = WeakSupervision()) ->
     ``base`` (the sure ones) and ``spans`` (all) are arrays of (start, rank, end), in code points,
     ordered by start and kind; rank is the kind's place in ``KINDS``.  A span the
     classifier adds never overlaps a sure one.  NULL and empty texts have none.
-    Keep other columns few: all pass through the shared run folder once.
+    Columns of ``docs`` with the names of new ones are replaced.  Keep other
+    columns few: all pass through the shared run folder once.
     """
     spark = docs.sparkSession
     staged = new_run_dir(spark, "spans")
-    _candidates(docs).write.parquet(staged)
+    new = ("text", "base", "spans", *[f"n_{k}" for k in KINDS[:4]])
+    kept = [c for c in docs.columns if c not in new]
+    packed = F.struct(F.lit(True).alias("_row"), *[docs[f"`{c}`"] for c in kept]).alias("doc")
+    _candidates(docs.select("text", packed)).write.parquet(staged)
     found = spark.read.parquet(staged)
 
     def ranked(column: str) -> Column:
@@ -225,10 +279,17 @@ def personal_spans(docs: DataFrame, how: WeakSupervision = WeakSupervision()) ->
 
     base = F.array_sort(F.concat(*[ranked(k) for k in KINDS[:4]]))
     empty = F.array().cast(found.schema["numbers"].dataType)
-    free = F.filter(
-        F.concat(F.coalesce("numbers", empty), F.coalesce("mails", empty)),
-        lambda c: ~F.exists("base", lambda b: (c["start"] < b["end"]) & (b["start"] < c["end"])),
-    )
+    candidates = F.concat(F.coalesce("numbers", empty), F.coalesce("mails", empty))
+
+    def outside(covered: Column) -> Column:
+        def is_free(c: Column) -> Column:
+            inside = [F.substring(covered[k], c["start"] + 1, c["end"] - c["start"]) for k in KINDS[:4]]
+            return ~reduce(Column.__or__, [F.contains(part, F.lit(b"x")) for part in inside])
+
+        return F.filter(candidates, is_free)
+
+    masks = F.struct(*[_covered(F.col(k)).alias(k) for k in KINDS[:4]])
+    free = F.when(F.size(candidates) > 0, _with(masks, outside)).otherwise(empty)
     with_base = found.withColumn("base", base).withColumn("_open", free)
 
     counts = with_base.select(F.explode("_open").alias("c")).groupBy("c.votes", "c.features").count().collect()
@@ -243,9 +304,8 @@ def personal_spans(docs: DataFrame, how: WeakSupervision = WeakSupervision()) ->
         F.filter("_open", accepted) if weights else F.filter("_open", lambda c: F.lit(False)),
         lambda c: F.struct(c["start"].alias("start"), F.when(c["kind"] == "mail", 5).otherwise(4).alias("rank"), c["end"].alias("end")),
     )
-    kept = [c for c in docs.columns if c != "text"]
     sizes = [F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:4]]
-    return with_base.select(*kept, *sizes, "base", F.array_sort(F.concat("base", added)).alias("spans"))
+    return with_base.select(*[F.col("doc")[c].alias(c) for c in kept], *sizes, "base", F.array_sort(F.concat("base", added)).alias("spans"))
 
 
 def span_text(spans: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from worktime.llm.text import WORD, words
 
-#: Phrases that mark page furniture when they stand in a short line.
+#: Phrases that mark page furniture when they stand in a short line, in English, French, German and Spanish.
 BOILERPLATE = (
     "accept all cookies",
     "all rights reserved",
@@ -35,29 +35,68 @@ BOILERPLATE = (
     "terms of use",
     "this site uses cookies",
     "use of cookies",
+    "accepter les cookies",
+    "aller au contenu",
+    "cliquez ici",
+    "conditions d'utilisation",
+    "haut de page",
+    "mentions légales",
+    "mot de passe oublié",
+    "politique de confidentialité",
+    "tous droits réservés",
+    "akzeptieren sie cookies",
+    "alle cookies akzeptieren",
+    "alle rechte vorbehalten",
+    "datenschutzerklärung",
+    "hier klicken",
+    "nach oben scrollen",
+    "newsletter abonnieren",
+    "nutzungsbedingungen",
+    "passwort vergessen",
+    "zum inhalt springen",
+    "aceptar las cookies",
+    "aviso legal",
+    "haga clic aquí",
+    "ir al contenido",
+    "política de cookies",
+    "política de privacidad",
+    "términos de uso",
+    "todos los derechos reservados",
+    "volver arriba",
 )
 
+#: Marks that stick to the end of words in spam: three equal symbols, or several exclamation or question marks.
+ODD_MARK = r"[\p{L}\p{N}.,](?:([#*$%&<>=~^|])\1\1|[!?]{2,})(?!\S)"
+SEPARATOR = r"(?<!\S)[|\u00BB\u203A\u2022\u00B7>](?!\S)"
+#: Navigation bars begin with an item's name; table rows, guards and shell commands don't.
+TITLED = r"^\s*[\p{Lu}\p{Lt}\p{Lo}\p{N}]"
+
 
 @dataclass(frozen=True)
 class QualityRules:
     min_words: int = 10
     max_repeated_percent: int = 20  # words inside repeated windows, of all words
     window_words: int = 5
-    max_odd_marks: float = 0.1  # symbols and doubled exclamation or question marks, per word of a line
+    min_marks: int = 3  # fewer odd marks never fail a line, however short it is
+    max_odd_marks: float = 0.1  # words with odd marks, of all words of a line
+    min_separators: int = 2
     max_separators: float = 0.15  # navigation separators, per word of a line
     boilerplate_words: int = 25  # longer lines may mention a boilerplate phrase
     max_lost: float = 0.5  # share of a text's word characters that failing lines may hold
 
 
 def _line_fails(line: Column, rules: QualityRules) -> Column:
-    """Whether a line is mostly odd marks, a navigation bar or page boilerplate."""
+    """Whether a line is full of odd marks, a navigation bar or page boilerplate.
+
+    A few marks or a single separator prove nothing, so emphasis, tables and code stay.
+    """
     n = F.greatest(F.regexp_count(line, F.lit(WORD)), F.lit(1))
-    odd_marks = F.regexp_count(line, F.lit(r"[#*$%&<>=~^{}\[\]\\|_]{2,}|[!?]{2,}"))
-    separators = F.regexp_count(line, F.lit(r"(?<!\S)[|\u00BB\u203A\u2022\u00B7>](?!\S)"))
+    odd_marks = F.regexp_count(line, F.lit(ODD_MARK))
+    separators = F.regexp_count(line, F.lit(SEPARATOR))
     furniture = F.lower(line).rlike("|".join(BOILERPLATE))
     return (
-        (odd_marks > rules.max_odd_marks * n)
-        | (separators > rules.max_separators * n)
+        (odd_marks >= F.greatest(F.lit(rules.min_marks), rules.max_odd_marks * n))
+        | ((separators >= F.greatest(F.lit(rules.min_separators), rules.max_separators * n)) & line.rlike(TITLED))
         | ((n <= rules.boilerplate_words) & furniture)
     )
 
