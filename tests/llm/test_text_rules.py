@@ -314,3 +314,21 @@ def test_short_items_are_found_word_for_word():
     texts = ["They asked: who wrote\nFaust", "who wrote the Faust", "请问，水的沸点是多少？一百度", "水的冰点是多少", "why not"]
     found = [[(h["item_id"], h["edits"], h["first_word"]) for h in f] for f in index.find(pa.array(texts))]
     assert found == [[(1, 0, 2)], [], [(2, 0, 2)], [], [(4, 0, 0)]]
+
+
+def test_leaks_are_the_same_in_one_pass_or_many(spark):
+    pick = random.Random(12)
+    items = [(i, " ".join(pick.choices("abcdefghij", k=12))) for i in range(7)] + [(7, None), (8, " "), (1, "one two")]
+    texts = [None, "", "no leak at all", *(f"before {t} after {items[k - 1][1]}" for k, (_, t) in enumerate(items[:7]))]
+    docs = spark.createDataFrame([(i, t, "own", i) for i, t in enumerate(texts)] * 2, "doc_id long, text string, leaks string, item_id int")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def found(search):
+        rows = decontamination.mark_leaks(docs, benchmark, search).collect()
+        return sorted((r.doc_id, r.item_id, sorted((h.item_id, h.edits, h.first_word) for h in r.leaks)) for r in rows)
+
+    whole = found(decontamination.LeakSearch())
+    assert whole == found(decontamination.LeakSearch(block_items=1, blocks_at_once=2))
+    assert [bool(leaks) for _, _, leaks in whole[::2]] == [False] * 3 + [True] * 7
+    assert decontamination.clean_of_leaks(docs, benchmark).count() == 6
+    assert decontamination.clean_of_leaks(docs, benchmark.limit(0)).count() == len(texts) * 2

@@ -7,7 +7,8 @@ edits lie, one piece stays whole, so every near passage holds a piece word for
 word.  Pieces are looked up at every word of every text, and the exact edit
 distance decides about the places around them, so no near passage is missed.
 
-The items are sent to the tasks in blocks of bounded size.
+The items are sent to the tasks in blocks of bounded size, a few at a time.  A
+benchmark of more blocks takes several passes over the documents.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worktime.sources.workspace import new_run_dir
+
 # Thai, Lao, Burmese, Khmer, kana and Han characters
 _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _WORD = re.compile(rf"(?=\w)[{_UNSPACED}]|[^\W{_UNSPACED}]+")
@@ -40,6 +43,7 @@ class LeakSearch:
     min_words: int = 8  # shorter items are only found word for word
     block_items: int = 10_000
     block_bytes: int = 16 << 20
+    blocks_at_once: int = 4  # held by the driver and searched by a task in one pass
 
 
 def normal_words(text: str | None) -> list[str]:
@@ -277,12 +281,20 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     every text that has the word.  NULL and wordless items and an empty benchmark
     find nothing.  A column of ``docs`` named ``leaks`` is replaced.
     """
-    marked = docs.drop("leaks")
-    columns = marked.columns
-    found = [_finder(block, search)(F.col("text")) for block in _blocks(benchmark, search)]
+    spark = docs.sparkSession
+    columns = docs.drop("leaks").columns
     nothing = F.array().cast(_HIT)
-    leaks = F.concat(*[F.coalesce(f, nothing) for f in found]) if found else nothing
-    return marked.select(*columns, leaks.alias("leaks"))
+    marked = docs.select(*columns, nothing.alias("leaks"))
+    blocks, passes = _blocks(benchmark, search), 0
+    while part := list(islice(blocks, search.blocks_at_once)):
+        if passes:
+            path = new_run_dir(spark, "leaks")
+            marked.write.parquet(path)
+            marked = spark.read.parquet(path)
+        found = [F.coalesce(_finder(block, search)(F.col("text")), nothing) for block in part]
+        marked = marked.select(*columns, F.concat("leaks", *found).alias("leaks"))
+        passes += 1
+    return marked
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
