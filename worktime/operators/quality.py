@@ -90,13 +90,19 @@ def column_profile(df: DataFrame) -> DataFrame:
 
     Columns are unpivoted to (position, text) pairs and counted with two
     grouped aggregates, instead of one aggregate holding dozens of distinct
-    counts.  Doubles and other types compare through their text form, so all
-    NaN values are one value.
+    counts.  Values compare through their text form, so all NaN values are one
+    value; adding 0 to floating-point numbers makes 0.0 and -0.0 one as well.
     """
     names = df.columns
+    floating = {c for c, kind in df.dtypes if kind in ("double", "float")}
+
+    def text_of(name: str):
+        value = F.col(f"`{name}`")
+        return (value + F.lit(0.0) if name in floating else value).cast("string")
+
     cells = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(i).alias("position"), F.col(f"`{c}`").cast("string").alias("value"))
+            F.array(*[F.struct(F.lit(i).alias("position"), text_of(c).alias("value"))
                       for i, c in enumerate(names)])
         ).alias("cell")
     ).select("cell.position", "cell.value")
