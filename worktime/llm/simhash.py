@@ -185,14 +185,24 @@ def _stage(docs: DataFrame, shingle_words: int, keep_text: bool = True) -> DataF
 
 
 def _groups(staged: DataFrame, max_bits: int) -> DataFrame:
-    """(fp, root, component_id): the group of each distinct fingerprint and its smallest doc_id."""
+    """(fp, root, component_id): the group of each distinct fingerprint and its smallest doc_id.
+
+    Groups with more than a thousandth of all fingerprints are fewer than a
+    thousand, so their ids are sent to all tasks.  Their members then stay where
+    they are, and only small groups are shuffled to meet their id.
+    """
     fps = staged.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint(eager=True)
     linked = connected_components(near_links(fps, max_bits))
-    rooted = fps.join(linked, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("root")
+    rooted = (
+        fps.join(linked, F.col("fp") == F.col("node"), "left")
+        .select("fp", "first_id", F.coalesce("component", "fp").alias("root"))
+        .checkpoint(eager=True)
     )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(smallest, "root").select("fp", "root", "component_id")
+    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("members"))
+    is_large = F.col("members") * 1000 > rooted.count()
+    large = F.broadcast(groups.where(is_large).select("root", "component_id"))
+    in_small = rooted.join(large.select("root"), "root", "left_anti").join(groups.where(~is_large), "root")
+    return rooted.join(large, "root").select("fp", "root", "component_id").union(in_small.select("fp", "root", "component_id"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
