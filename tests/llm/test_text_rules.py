@@ -65,7 +65,7 @@ GOOD_LINES = [
     "It costs $5 & more!!", "#include <stdio.h>", "a ** b ** c", "  | otherwise = 0", "Why?! Because!!",
 ]
 BAD_LINES = [
-    "Home | News | Sport", "Inicio » Noticias » Deportes", "Buy### cheap$$$ now%%% and&&& here***", "NOW!! BUY!! IT!! HERE!!",
+    "Home | News | Sport", "home | news | sport | weather | shop", "Inicio » Noticias » Deportes", "Buy### cheap$$$ now%%% and&&& here***", "NOW!! BUY!! IT!! HERE!!",
     "All rights reserved.", "Tous droits réservés", "© 2024. Alle Rechte vorbehalten.", "Política de privacidad",
 ]
 
@@ -83,7 +83,8 @@ def line_fails(line):
     marks, bars = sum(map(is_odd, words)), sum(w in {"|", "»", "›", "•", "·", ">"} for w in words)
     titled = bool(words) and (words[0][0].isupper() or words[0][0].isdigit())
     furniture = n <= 25 and any(phrase in line.lower() for phrase in quality.BOILERPLATE)
-    return marks >= max(3, 0.1 * n) or (bars >= max(2, 0.15 * n) and titled) or furniture
+    bare = bars >= max(4, 0.35 * n) and not line.lstrip().startswith("|")
+    return marks >= max(3, 0.1 * n) or (bars >= max(2, 0.15 * n) and titled) or bare or furniture
 
 
 def test_only_spam_and_furniture_lines_fail(spark):

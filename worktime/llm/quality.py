@@ -68,8 +68,9 @@ BOILERPLATE = (
 #: Marks that stick to the end of words in spam: three equal symbols, or several exclamation or question marks.
 ODD_MARK = r"[\p{L}\p{N}.,](?:([#*$%&<>=~^|])\1\1|[!?]{2,})(?!\S)"
 SEPARATOR = r"(?<!\S)[|\u00BB\u203A\u2022\u00B7>](?!\S)"
-#: Navigation bars begin with an item's name; table rows, guards and shell commands don't.
+#: Navigation bars begin with an item's name; shell commands, guards and table rows don't.
 TITLED = r"^\s*[\p{Lu}\p{Lt}\p{Lo}\p{N}]"
+TABLE_ROW = r"^\s*\|"
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,8 @@ class QualityRules:
     max_odd_marks: float = 0.1  # words with odd marks, of all words of a line
     min_separators: int = 2
     max_separators: float = 0.15  # navigation separators, per word of a line
+    min_bare_separators: int = 4  # for lines that begin in lower case, as commands do
+    max_bare_separators: float = 0.35
     boilerplate_words: int = 25  # longer lines may mention a boilerplate phrase
     max_lost: float = 0.5  # share of a text's word characters that failing lines may hold
 
@@ -94,9 +97,14 @@ def _line_fails(line: Column, rules: QualityRules) -> Column:
     odd_marks = F.regexp_count(line, F.lit(ODD_MARK))
     separators = F.regexp_count(line, F.lit(SEPARATOR))
     furniture = F.lower(line).rlike("|".join(BOILERPLATE))
+
+    def at_least(marks: Column, number: int, share: float) -> Column:
+        return marks >= F.greatest(F.lit(number), share * n)
+
     return (
-        (odd_marks >= F.greatest(F.lit(rules.min_marks), rules.max_odd_marks * n))
-        | ((separators >= F.greatest(F.lit(rules.min_separators), rules.max_separators * n)) & line.rlike(TITLED))
+        at_least(odd_marks, rules.min_marks, rules.max_odd_marks)
+        | (at_least(separators, rules.min_separators, rules.max_separators) & line.rlike(TITLED))
+        | (at_least(separators, rules.min_bare_separators, rules.max_bare_separators) & ~line.rlike(TABLE_ROW))
         | ((n <= rules.boilerplate_words) & furniture)
     )
 
