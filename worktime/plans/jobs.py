@@ -284,29 +284,21 @@ def reports_from_figures(figures: DataFrame, log: DataFrame, idle_table: DataFra
     }
 
 
-def publish_all(reports: dict[str, DataFrame], root: str) -> dict[str, ReportTarget]:
-    targets = {}
-    for name, df in reports.items():
-        targets[name] = targets_under(root, name)
-        publish(df, targets[name])
-    return targets
-
-
 def publish_all_reports(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Compute and publish the six reports from the log; return what the JSON folders hold."""
-    log = activity_log(spark, data_dir)
-    figures = per_user_figures(log, params).persist()
-    try:
-        reports = reports_from_figures(figures, log, stored_idle(spark, data_dir), params)
-        root = new_run_dir(spark, "all-reports")
-        targets = publish_all(reports, root)
-    finally:
-        figures.unpersist()
+    config = JobConfig(
+        new_run_dir(spark, "all-reports"),
+        log=table_path(data_dir, ACTIVITY_LOG),
+        idle=table_path(data_dir, STORED_IDLE),
+        params=params,
+    )
+    targets = run_all_reports(spark, config)
     out = None
     for name in REPORT_NAMES:
-        measure = [c for c in reports[name].columns if c not in ("position", "username")][0]
+        stored = read_back_table(spark, targets[name].table)
+        measure = [c for c in stored.columns if c not in ("position", "username")][0]
         schema = T.StructType([T.StructField("username", T.StringType()),
-                               T.StructField(measure, reports[name].schema[measure].dataType)])
+                               T.StructField(measure, stored.schema[measure].dataType)])
         back = spark.read.schema(schema).json(targets[name].json_path).select(
             F.lit(name).alias("report"), "username", F.col(measure).cast("double").alias("value")
         )
@@ -432,6 +424,17 @@ def run_average_hours_jobs(
         average.unpersist()
 
 
+def run_all_reports(spark: SparkSession, config: JobConfig) -> dict[str, ReportTarget]:
+    """All six attendance reports of the configured log and idle table, published."""
+    log = _read_log(spark, config.log)
+    figures = per_user_figures(log, config.params).persist()
+    try:
+        reports = reports_from_figures(figures, log, _read_idle(spark, config.idle), config.params)
+        return {name: _publish(df, config.target(name)) for name, df in reports.items()}
+    finally:
+        figures.unpersist()
+
+
 def _publish(df: DataFrame, target: ReportTarget) -> ReportTarget:
     publish(df, target)
     return target
