@@ -105,6 +105,14 @@ def hash_thresholds(places: DataFrame, budgets: DataFrame) -> DataFrame:
     return budgets.join(edge.select("key", (F.col("bucket") + take).alias("threshold")), "key")
 
 
+def _unused(name: str, df: DataFrame) -> str:
+    """``name``, with underscores behind it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 7) -> DataFrame:
     """``docs`` with ``size`` (words), ``source_size``, ``target`` (words of its source) and ``repeats``.
 
@@ -127,13 +135,21 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_RE
     budgets = planned.select(
         "key", "source_size", "target", whole.cast("int").alias("whole"), (F.col("target") - whole * F.col("source_size")).alias("wanted")
     )
-    plan = _written(hash_thresholds(places, budgets))
-    once_more = (_bucket(place, LEVELS - 1) < F.col("threshold")).cast("int")
+    key, own_plan = _unused("key", kept), _unused("plan", kept)
+    plan = _written(hash_thresholds(places, budgets)).select(
+        F.col("key").alias(key), F.struct("source_size", "target", "whole", "threshold").alias(own_plan)
+    )
+    of = F.col(own_plan)
+    once_more = (_bucket(place, LEVELS - 1) < of["threshold"]).cast("int")
     return (
-        sized.withColumn("_key", _source_key(F.col("source")))
-        .join(plan.withColumnRenamed("key", "_key").drop("wanted"), "_key")
-        .withColumn("repeats", F.when(F.col("source_size") > 0, F.col("whole") + once_more).otherwise(0))
-        .select(*kept.columns, *new)
+        sized.withColumn(key, _source_key(F.col("source")))
+        .join(plan, key)
+        .select(
+            *sized.columns,
+            of["source_size"].alias("source_size"),
+            of["target"].alias("target"),
+            F.when(of["source_size"] > 0, of["whole"] + once_more).otherwise(0).alias("repeats"),
+        )
     )
 
 

@@ -128,7 +128,7 @@ def held_out(doc_id: Column) -> Column:
 
 def highest_drawn(rows: int, wanted: int) -> int:
     """The 64-bit hash up to which about ``wanted`` of any number of ``rows`` lie; all of them if there are fewer."""
-    return (1 << 64) * min(wanted, rows) // max(rows, 1) - (1 << 63) - 1
+    return max((1 << 64) * min(wanted, rows) // max(rows, 1) - 1, 0) - (1 << 63)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> PassageModel | None:
