@@ -2,8 +2,9 @@
 
 A crawl meets the same payload at many addresses.  Of records with equal
 payloads one stays a ``response``; the others become ``revisit`` records,
-which carry headers only and refer to it.  Only headers are shuffled by
-payload digest: equal payloads meet their first record as one row per task.
+which carry headers only and refer to it.  Revisits are found by shuffling
+headers by payload digest.  Payloads are shuffled once, to write each distinct
+one a single time; copies within a task are merged before that.
 
 Archives are text files whose records start with a line naming the archive's
 id (``WARC-Warcinfo-ID``).  The id is drawn anew for each archive, so no payload
