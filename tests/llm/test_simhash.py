@@ -1,6 +1,7 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -41,6 +42,12 @@ def test_fingerprint_follows_the_definition(text):
     assert simhash.simhash(text) == plain_fingerprint(text)
 
 
+@pytest.mark.parametrize("shared", range(1, 9))
+def test_any_shared_bytes_include_an_indexed_set(shared):
+    indexed = [set(p) for p in simhash.indexed_positions(shared)]
+    assert all(any(p <= set(s) for p in indexed) for s in combinations(range(8), shared))
+
+
 @pytest.mark.parametrize("longest", [512, 8])
 def test_links_connect_what_all_pairs_connect(spark, longest):
     rng = random.Random(5)

@@ -7,9 +7,10 @@ connected component of links is one group of near duplicates.
 
 Links are found through an inverted index on byte positions.  Two fingerprints
 within ``max_bits`` bits agree in at least ``8 - max_bits`` of their eight
-bytes, so the index lists every fingerprint under each combination of that
-many (position, byte) values, and only fingerprints on a common list are
-compared.  Exact copies share a fingerprint and enter the index once.
+bytes.  The index lists fingerprints under a few combinations of (position,
+byte) values, chosen so that such a pair meets on some list.  For pairs on a common list
+the shared bytes are counted; those that reach the minimum are verified bit by
+bit.  Exact copies share a fingerprint and enter the index once.
 """
 
 from __future__ import annotations
@@ -64,14 +65,29 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return of(text)
 
 
+def indexed_positions(shared: int) -> list[tuple[int, ...]]:
+    """Sets of byte positions of which any ``shared`` positions include at least one.
+
+    Each has one position fewer than ``shared``: for four shared bytes that takes
+    about a third of the lists that all sets of four would need.
+    """
+    uncovered = set(combinations(range(8), shared))
+    chosen = []
+    while uncovered:
+        best = max(combinations(range(8), max(1, shared - 1)), key=lambda c: sum(set(c) <= set(u) for u in uncovered))
+        chosen.append(best)
+        uncovered = {u for u in uncovered if not set(best) <= set(u)}
+    return chosen
+
+
 def _postings(fps: DataFrame, max_bits: int) -> DataFrame:
-    """(key, fp): each fingerprint under every combination of its bytes that a link must share.
+    """(key, fp): each fingerprint under its bytes at every indexed set of positions.
 
     The key hashes the positions listed and the bytes there, so two lists that
     happen to share a key only add candidates.
     """
     lists = []
-    for combo in combinations(range(8), 8 - max_bits):
+    for combo in indexed_positions(8 - max_bits):
         mask = sum(255 << 8 * p for p in combo)
         signed = mask - (1 << 64) if mask >= 1 << 63 else mask
         lists.append(F.xxhash64(F.lit(signed), F.col("fp").bitwiseAND(F.lit(signed))))
@@ -116,6 +132,15 @@ def _as_table(links: np.ndarray) -> pa.Table:
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
+def _linked(fp: np.uint64, others: np.ndarray, max_bits: int) -> np.ndarray:
+    """Which of ``others`` are within ``max_bits`` bits: first by the count of shared bytes, then by the bits."""
+    differing = others ^ fp
+    shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+    linked = shared >= 8 - max_bits
+    linked[linked] = np.bitwise_count(differing[linked]) <= max_bits
+    return linked
+
+
 def _forest(fps: np.ndarray, max_bits: int) -> np.ndarray:
     """Pairs of ``fps`` within ``max_bits`` bits, just enough to connect all that such pairs connect."""
     left = np.unique(fps).view(np.uint64)
@@ -124,7 +149,7 @@ def _forest(fps: np.ndarray, max_bits: int) -> np.ndarray:
         front, left = [left[0]], left[1:]
         while front and len(left):
             fp = front.pop()
-            near = np.bitwise_count(left ^ fp) <= max_bits
+            near = _linked(fp, left, max_bits)
             if near.any():
                 ends = left[near].view(np.int64)
                 found.append(np.stack([np.full(len(ends), fp).view(np.int64), ends], axis=1))
