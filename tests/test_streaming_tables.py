@@ -5,8 +5,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from worktime.operators.idle import stretches
 from worktime.operators.incremental import on_any_date
 from worktime.streaming import agents, jobs
+from worktime.sources import keyed
 from worktime.sources.keyed import KeyedTable
 
 SCHEMA = "who string, day date, n bigint"
@@ -61,6 +63,39 @@ def test_matching_rows_are_those_after_the_given_batch(spark, summed):
     assert [(r.who, r.n) for r in summed.read_matching(wanted, 1).collect()] == [("ann", 2)]
 
 
+@pytest.mark.parametrize("few", [0, keyed.FEW_KEYS])
+def test_touched_days_are_read_whole_and_shuffled_once(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(keyed, "FEW_KEYS", few)
+    table = KeyedTable(spark, str(tmp_path / "instants"), ("username", "work_date", "datetime"), jobs.INSTANTS, "work_date",
+                       {"active_n": F.sum, "inactive_n": F.sum})
+
+    def instants(*rows):
+        return spark.createDataFrame([(who, at and at.date(), at, 1, 0) for who, at in rows], jobs.INSTANTS)
+
+    nine, ten = datetime(2026, 3, 2, 9), datetime(2026, 3, 2, 10)
+    table.write(instants(("ann", nine), ("bob", nine), (None, nine), ("ann", None)), 0)
+    table.write(instants(("ann", nine), ("ann", ten), (None, ten), ("bob", None)), 1)
+    table.write(instants(("ann", ten), ("bob", ten)), 2)
+    touched = table.written(1).select("username", "work_date").distinct()
+    rows = table.read_touched(touched, 1)
+    assert {(r.username, r.datetime, r.active_n) for r in rows.collect()} == {
+        ("ann", nine, 2), ("ann", ten, 1), (None, nine, 1), (None, ten, 1), ("bob", None, 1)}
+    if few == 0:
+        plan = stretches(rows)._jdf.queryExecution().sparkPlan().toString()
+        prepared = stretches(rows)._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and prepared.count("Exchange hashpartitioning") == 1
+
+
+def test_all_files_landed_since_the_last_batch_form_one_batch(spark, tmp_path):
+    source, root, checkpoint = (str(tmp_path / d) for d in ("landing", "tables", "checkpoint"))
+    for day in (2, 3):
+        rows = [(datetime(2026, 3, day, 10, m), f"user{m}", 1.0, 0.0, "h1", datetime(2026, 3, day, 11)) for m in range(4)]
+        spark.createDataFrame(rows, jobs.LOG_SCHEMA).repartition(4, "username").write.parquet(f"{source}/{day}")
+        jobs.start_late_alerts(jobs.log_stream(spark, f"{source}/*/*.parquet"), root, checkpoint).awaitTermination()
+    events = jobs.read_alert_events(spark, root).groupBy("batch_id").count().collect()
+    assert {r.batch_id: r["count"] for r in events} == {0: 4, 1: 4}
+
+
 def test_empty_batches_leave_a_readable_table(spark, newest):
     newest.write(_rows(spark), 0)
     assert _content(newest) == []

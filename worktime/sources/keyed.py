@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 BATCH = "_batch"
 PRESENT = "_present"
+FEW_KEYS = 100_000  # so many keys are sent to every task instead of shuffling the stored rows to them
 
 
 @dataclass(frozen=True)
@@ -78,17 +79,47 @@ class KeyedTable:
         """The rows that one batch stored."""
         return self._stored().where((F.col(BATCH) == batch_id) & F.col(PRESENT)).select(*self.columns)
 
-    def versions(self, wanted: DataFrame, batch_id: int) -> DataFrame:
-        """All stored versions, up to a batch, of rows that match ``wanted`` in its columns (``sorted_by`` among them).
+    def _on_days(self, wanted: DataFrame, batch_id: int) -> tuple[DataFrame, int]:
+        """All versions, up to a batch, on the days of ``wanted``, and the number of rows in ``wanted``.
 
-        Rows of the batch itself have its id in ``_batch``, all others a smaller
-        one.  Only files that may hold one of the wanted days are read; their
-        number is that of days in the calendar at most.
+        Only files that may hold one of these days are read; their number is
+        that of days in the calendar at most.
         """
-        days = [r[0] for r in wanted.select(self.sorted_by).distinct().collect()]
+        days = {r[0]: r[1] for r in wanted.groupBy(self.sorted_by).count().collect()}
         day = F.col(self.sorted_by)
         on_days = day.isin([d for d in days if d is not None]) | (day.isNull() if None in days else F.lit(False))
-        return matching(self._stored().where((F.col(BATCH) <= batch_id) & on_days), wanted, "left_semi")
+        return self._stored().where((F.col(BATCH) <= batch_id) & on_days), sum(days.values())
+
+    def versions(self, wanted: DataFrame, batch_id: int) -> DataFrame:
+        """All stored versions, up to a batch, of rows that match ``wanted`` in its columns (``sorted_by`` among them).
+
+        Rows of the batch itself have its id in ``_batch``, all others a smaller one.
+        """
+        return matching(self._on_days(wanted, batch_id)[0], wanted, "left_semi")
+
+    def versions_around(self, wanted: DataFrame, batch_id: int) -> DataFrame:
+        """Like :meth:`versions`, but possibly with other rows of the same days.
+
+        Few wanted keys go to every task.  Many would have to be joined by
+        shuffling all rows of their days, most of which match anyway, so then
+        the caller gets these rows as they are.
+        """
+        versions, keys = self._on_days(wanted, batch_id)
+        return matching(versions, wanted, "left_semi", small=True) if keys <= FEW_KEYS else versions
+
+    def read_touched(self, groups: DataFrame, batch_id: int) -> DataFrame:
+        """The rows, as they are after a batch, of all ``groups`` (some of the keys) that the batch wrote to.
+
+        For tables with ``combine``.  Rows are shuffled once, by group; windows and aggregates by group need no further shuffle.
+        """
+        group = groups.columns
+        settled = self.versions_around(groups, batch_id).repartition(*group).groupBy(*self.keys).agg(
+            *[how(c).alias(c) for c, how in self.combine.items()], F.max(BATCH).alias("_newest")
+        )
+        # In the order of the keys, so that later windows over a group find it sorted.
+        whole = Window.partitionBy(*group).orderBy(*[k for k in self.keys if k not in group])
+        newest = F.max("_newest").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return settled.withColumn("_newest", newest).where(F.col("_newest") == batch_id).select(*self.columns)
 
     def read_matching(self, wanted: DataFrame, batch_id: int) -> DataFrame:
         """The rows that match ``wanted`` in its columns, as they are after a batch."""
@@ -104,7 +135,8 @@ class KeyedTable:
         return copy
 
 
-def matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on the columns of ``keys``, NULL equal to NULL."""
+def matching(rows: DataFrame, keys: DataFrame, how: str, small: bool = False) -> DataFrame:
+    """Semi or anti join on the columns of ``keys``, NULL equal to NULL; ``small`` keys are sent to every task."""
     renamed = keys.select(*[F.col(k).alias("_k_" + k) for k in keys.columns]).distinct()
+    renamed = F.broadcast(renamed) if small else renamed
     return rows.join(renamed, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col("_k_" + k)) for k in keys.columns]), how)

@@ -36,13 +36,17 @@ DEFAULTS = Params()
 USER_DAY = ("username", "work_date")
 
 
-def log_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The log as a stream of Parquet files landing under ``source`` (a folder or glob)."""
-    return (
-        spark.readStream.schema(LOG_SCHEMA)
-        .option("maxFilesPerTrigger", int(files_per_batch))
-        .parquet(source)
-    )
+def log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The log as a stream of Parquet files landing under ``source`` (a folder or glob).
+
+    A micro-batch takes all files that landed since the last one, unless
+    ``files_per_batch`` limits them.  Every batch reads the days that it touches
+    again, so a large delivery cut into many batches costs many times as much.
+    """
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.parquet(source)
 
 
 def start_batches(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True):
@@ -238,7 +242,7 @@ def _start_on_instants(stream: DataFrame, root: str, checkpoint: str, name: str,
         )
         instants.write(counts, batch_id)
         touched = instants.written(batch_id).select(*USER_DAY).distinct()
-        on_days(instants.read_matching(touched, batch_id), touched, batch_id)
+        on_days(instants.read_touched(touched, batch_id), touched, batch_id)
 
     return start_batches(stream, handle, checkpoint, name, available_now)
 
