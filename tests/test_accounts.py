@@ -7,8 +7,8 @@ import unicodedata
 import pytest
 
 from tests.small_tables import write_small_tables
-from worktime.operators.matching import ACCENTED, PLAIN, matching_accounts
-from worktime.plans.erasure import StoredTable, erase_accounts
+from worktime.operators.matching import ACCENTED, PLAIN, _accounts, matching_accounts
+from worktime.plans.erasure import StoredTable, erase_accounts, erase_from
 from worktime.plans.jobs import REPORT_NAMES, JobConfig, targets_under
 from worktime.sources.tables import table_path
 
@@ -52,6 +52,15 @@ def test_a_second_run_removes_nothing(spark, stored):
     assert [(r.table_name, 0, r.kept_rows) for r in first] == [tuple(r) for r in second]
 
 
+def test_each_table_loses_the_exact_spellings_it_holds(spark, tmp_path):
+    place = str(tmp_path / "log")
+    rows = [("Bob",), ("bob ",), ("bob",), ("bobby",), (None,), ("",)]
+    spark.createDataFrame(rows * 2, "username string").write.parquet(place)
+    assert erase_from(spark, ["BOB"], StoredTable("log", place)) == (6, 6)
+    assert sorted(r.username or "-" for r in spark.read.parquet(place).collect()) == ["-"] * 4 + ["bobby"] * 2
+    assert erase_from(spark, ["BOB"], StoredTable("log", place)) == (0, 6)
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -90,5 +99,11 @@ def test_matches_equal_comparing_all_accounts(spark):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_names_are_taken_apart_once_per_account(spark):
+    plan = _accounts(spark.range(9).selectExpr("concat('ann.berg', id % 3) AS login"), "login")._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Aggregate", 1)
+    assert "split(" in above and "split(" not in below
+
+
 def test_accents_have_plain_forms():
     assert [unicodedata.normalize("NFD", c)[0] for c in ACCENTED.replace("ø", "o")] == list(PLAIN)

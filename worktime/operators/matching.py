@@ -47,9 +47,15 @@ def _with_one_left_out(letters: Column) -> Column:
 
 
 def _accounts(df: DataFrame, account: str) -> DataFrame:
-    """(account, parts): each distinct account that has letters."""
-    named = df.select(F.col(account).alias("account")).where(F.col("account").isNotNull()).distinct()
-    return named.withColumn("parts", name_parts(F.col("account"))).where(F.size("parts") > 0)
+    """(account, parts): each distinct account that has letters.
+
+    Accounts are few and their rows many.  Spark would move the test for letters
+    before a plain ``distinct`` and take the name of every row apart; a condition
+    on the number of rows keeps it behind the count.
+    """
+    counted = df.select(F.col(account).alias("account")).where(F.col("account").isNotNull()).groupBy("account").agg(F.count(F.lit(1)).alias("rows"))
+    once = F.when(F.col("rows") > 0, F.col("account"))
+    return counted.select("account", name_parts(once).alias("parts")).where(F.size("parts") > 0)
 
 
 def matching_accounts(here: DataFrame, there: DataFrame, here_account: str = "username", there_account: str = "username") -> DataFrame:
