@@ -102,8 +102,9 @@ def start_silence_alerts(stream: DataFrame, root: str, checkpoint: str, availabl
 
         # A new sample can end a silence that began the day before, and one that begins today may end tomorrow.
         changed = _with_shifted_dates(samples.written(batch_id).select(*HOST_DAY), -1)
-        around = samples.read_matching(_with_shifted_dates(changed, 1), batch_id)
-        silences.write(matching(silences_between(around), changed, "left_semi"), batch_id, replaced_keys=changed)
+        around = samples.versions_around(_with_shifted_dates(changed, 1), batch_id).repartition("host")
+        found = silences_between(around.select("host", "datetime").distinct())
+        silences.write(matching(found, changed, "left_semi"), batch_id, replaced_keys=changed)
         if now is None:
             still_open.write(still_open.written(batch_id - 1) if batch_id else silences.written(-1), batch_id)
         else:
