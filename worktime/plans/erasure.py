@@ -35,17 +35,22 @@ def is_listed(account: str, names: Iterable[str]) -> Column:
 def erase_from(spark: SparkSession, names: Iterable[str], table: StoredTable) -> tuple[int, int]:
     """Replace a stored table by its rows without the listed accounts; return how many rows went and how many stayed.
 
-    Counting reads only the account column, and a table without any listed
-    account isn't written.  Otherwise the kept rows are first written in full to the
+    Counting reads only the account column, and names are compared once per
+    account, not once per row; rows then go by the exact spellings found.  A table
+    without any listed account isn't written.  Otherwise the kept rows are first written in full to the
     shared run folder and replace the table from there.  Should the replacement
     break off, the table may be incomplete: restore it from the folder that the error names.
     """
     stored = read_back_table(spark, table.place)
     listed = is_listed(table.account, names)
-    removed, kept = stored.agg(F.count_if(listed), F.count_if(~listed)).first()
+    removed, total, spellings = stored.groupBy(table.account).agg(F.count(F.lit(1)).alias("_rows")).agg(
+        F.sum(F.when(listed, F.col("_rows")).otherwise(0)), F.sum("_rows"), F.collect_list(F.when(listed, F.col(table.account)))
+    ).first()
+    removed, kept = removed or 0, (total or 0) - (removed or 0)
     if removed:
+        gone = F.coalesce(F.col(table.account).isin(spellings), F.lit(False))
         staged = new_run_dir(spark, f"kept-{table.name}")
-        stored.where(~listed).write.parquet(staged)
+        stored.where(~gone).write.parquet(staged)
         try:
             write_table(spark.read.parquet(staged), table.place)
         except Exception as error:
