@@ -86,6 +86,16 @@ def test_touched_days_are_read_whole_and_shuffled_once(spark, tmp_path, monkeypa
         assert "Join" not in plan and prepared.count("Exchange hashpartitioning") == 1
 
 
+def test_rows_of_other_keys_are_left_out_also_with_many_keys(spark, summed):
+    def numbered(first, last):
+        return spark.range(first, last).selectExpr("if(id = 0, null, string(id)) AS who", f"DATE'{DAY}' AS day", "id AS n")
+
+    summed.write(numbered(0, 300_000), 0)
+    summed.write(numbered(0, 150_000), 1)
+    wanted = summed.written(1).select("who", "day")
+    assert summed.versions_around(wanted, 1).count() == 300_000
+
+
 def test_all_files_landed_since_the_last_batch_form_one_batch(spark, tmp_path):
     source, root, checkpoint = (str(tmp_path / d) for d in ("landing", "tables", "checkpoint"))
     for day in (2, 3):

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 BATCH = "_batch"
 PRESENT = "_present"
-FEW_KEYS = 100_000  # so many keys are sent to every task instead of shuffling the stored rows to them
+FEW_KEYS = 1_000_000  # the hashes of so many keys (tens of MB) are sent to every task to pick the stored rows
 
 
 @dataclass(frozen=True)
@@ -100,12 +100,15 @@ class KeyedTable:
     def versions_around(self, wanted: DataFrame, batch_id: int) -> DataFrame:
         """Like :meth:`versions`, but possibly with other rows of the same days.
 
-        Few wanted keys go to every task.  Many would have to be joined by
-        shuffling all rows of their days, most of which match anyway, so then
-        the caller gets these rows as they are.
+        Up to ``FEW_KEYS`` wanted keys go to every task, as hashes, so that few
+        rows are passed on for nothing.  More would have to be joined by shuffling
+        all rows of their days, so then the caller gets these rows as they are.
         """
         versions, keys = self._on_days(wanted, batch_id)
-        return matching(versions, wanted, "left_semi", small=True) if keys <= FEW_KEYS else versions
+        if keys > FEW_KEYS:
+            return versions
+        key = F.xxhash64(*wanted.columns)
+        return versions.withColumn("_key", key).join(F.broadcast(wanted.select(key.alias("_key"))), "_key", "left_semi").drop("_key")
 
     def read_touched(self, groups: DataFrame, batch_id: int) -> DataFrame:
         """The rows, as they are after a batch, of all ``groups`` (some of the keys) that the batch wrote to.
@@ -135,8 +138,7 @@ class KeyedTable:
         return copy
 
 
-def matching(rows: DataFrame, keys: DataFrame, how: str, small: bool = False) -> DataFrame:
-    """Semi or anti join on the columns of ``keys``, NULL equal to NULL; ``small`` keys are sent to every task."""
+def matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on the columns of ``keys``, NULL equal to NULL."""
     renamed = keys.select(*[F.col(k).alias("_k_" + k) for k in keys.columns]).distinct()
-    renamed = F.broadcast(renamed) if small else renamed
     return rows.join(renamed, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col("_k_" + k)) for k in keys.columns]), how)
